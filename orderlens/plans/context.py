@@ -38,6 +38,35 @@ class Run:
     fact_path: str | None = None
     fingerprint: tuple = ()
 
+    model_input_path: str | None = None
+
+    def model_input(self) -> DataFrame:
+        """Stored model table: z-scored features, stratified split, score split and folds.
+
+        Scaling is fitted on every fact row before any split. ``score_split``
+        is NULL for orders without a review score.
+        """
+        if self.model_input_path is None:
+            from pyspark.sql import functions as F
+
+            from orderlens.operators.features import (
+                assign_folds,
+                random_split,
+                standardize_features,
+                stratified_split,
+            )
+
+            feats = standardize_features(self.order_fact())
+            strat = stratified_split(feats)
+            scored_rows = feats.filter(F.col("review_score").isNotNull()).select("order_id")
+            rand = random_split(scored_rows).withColumnRenamed("split", "score_split")
+            folds = assign_folds(feats.select("order_id", "is_satisfied")).select("order_id", "fold")
+            table = strat.join(rand, "order_id", "left").join(folds, "order_id")
+            path = new_table_path(self.spark, "model_input")
+            write_table(table, path, key="order_id")
+            self.model_input_path = path
+        return self.spark.read.parquet(self.model_input_path)
+
     def order_fact(self) -> DataFrame:
         """The stored order fact, written once per run, keyed and clustered by ``order_id``."""
         if self.fact_path is None:

@@ -4,7 +4,8 @@ Each ``<job>.sql`` file beside this module computes what the job of the same
 name returns, over the raw tables registered as views under their own names
 (ANSI SQL in the DuckDB dialect). The files are the specification the test
 suite checks the Spark jobs against. A file may start with ``WITH {fact}``
-to reuse the common table expressions that build the order fact.
+to reuse the common table expressions that build the order fact, or with
+``WITH {fact}, {model}`` to add the scaled features and the splits.
 """
 
 from __future__ import annotations
@@ -20,11 +21,17 @@ def fact_ctes() -> str:
     return (_HERE / "fact_ctes.sql").read_text()
 
 
+@cache
+def model_ctes() -> str:
+    return (_HERE / "model_ctes.sql").read_text()
+
+
 def reference_sql(name: str) -> str:
-    """The reference SQL of one job, with the fact expressions filled in."""
-    return (_HERE / f"{name}.sql").read_text().replace("{fact}", fact_ctes())
+    """The reference SQL of one job, with the shared expressions filled in."""
+    text = (_HERE / f"{name}.sql").read_text()
+    return text.replace("{model}", model_ctes()).replace("{fact}", fact_ctes())
 
 
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "fact_ctes")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in ("fact_ctes", "model_ctes"))
