@@ -21,6 +21,16 @@ def fact_ctes() -> str:
     return (_HERE / "fact_ctes.sql").read_text()
 
 
+@cache
+def rule_ctes() -> str:
+    return (_HERE / "rule_ctes.sql").read_text()
+
+
+@cache
+def segment_ctes() -> str:
+    return (_HERE / "segment_ctes.sql").read_text()
+
+
 @cache
 def model_ctes() -> str:
     return (_HERE / "model_ctes.sql").read_text()
@@ -29,9 +39,9 @@ def model_ctes() -> str:
 def reference_sql(name: str) -> str:
     """The reference SQL of one job, with the shared expressions filled in."""
     text = (_HERE / f"{name}.sql").read_text()
-    return text.replace("{model}", model_ctes()).replace("{fact}", fact_ctes())
+    return text.replace("{rules}", rule_ctes()).replace("{segments}", segment_ctes()).replace("{model}", model_ctes()).replace("{fact}", fact_ctes())
 
 
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in ("fact_ctes", "model_ctes"))
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.endswith("_ctes"))
