@@ -121,8 +121,11 @@ def integrate(
     return map_region(joined, state_regions)
 
 
-def derive_features(integrated: DataFrame) -> DataFrame:
-    """Delivery time, delay and flags; drops rows with unusable durations or price."""
+def derive_features(integrated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Delivery time, delay and flags; drops rows with unusable durations or price.
+
+    ``keep`` names extra columns carried through after the fact columns.
+    """
     d = integrated.withColumn(
         "delivery_days", floor_days_between("purchase_ts", "delivered_ts")
     ).withColumn("delay_days", floor_days_between("estimated_ts", "delivered_ts"))
@@ -138,6 +141,7 @@ def derive_features(integrated: DataFrame) -> DataFrame:
         flag(F.col("review_score") >= 4).alias("is_satisfied"),
         flag(F.col("installments") > 1).alias("is_installment"),
         "region",
+        *keep,
     )
 
 

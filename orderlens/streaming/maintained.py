@@ -1,0 +1,122 @@
+"""Results kept current from the per-order change stream.
+
+``order_changes`` emits signed integrated records. Every micro-batch turns
+them into signed fact rows with the batch jobs' own code (joins to the static
+buyers, categories and regions, then the derived features and row drops),
+and folds them into versioned result tables:
+
+* grouped aggregates (late against on time, daily KPIs) add signed sums to
+  the previous version — the table holds one row per group, so the work per
+  batch is proportional to the batch, not the history;
+* the stored order fact replaces the changed orders and deletes those that
+  no longer qualify.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlens.functions.dates import parse_timestamp
+from orderlens.operators.fact import FACT_COLUMNS, derive_features, map_region, product_categories
+from orderlens.streaming import snapshots
+
+
+class StaticLookups:
+    """Buyers, product categories and regions, read once per streaming job and kept cached."""
+
+    def __init__(self, tables):
+        self.buyers = tables.buyers.select("customer_id", "customer_unique_id", "customer_state").cache()
+        self.categories = product_categories(tables.products, tables.category_names).cache()
+        self.state_regions = tables.state_regions.cache()
+
+    def release(self) -> None:
+        for df in (self.buyers, self.categories, self.state_regions):
+            df.unpersist()
+
+
+def signed_fact_rows(records: DataFrame, lookups: StaticLookups) -> DataFrame:
+    """Fact rows (with ``sign``) of the integrated records that qualify for the fact."""
+    money = "decimal(22,2)"
+    integrated = records.select(
+        "order_id", "sign", "customer_id", "order_status",
+        parse_timestamp("purchase_text").alias("purchase_ts"),
+        parse_timestamp("delivered_text").alias("delivered_ts"),
+        parse_timestamp("estimated_text").alias("estimated_ts"),
+        F.when(F.col("score_n") > 0, F.bround(F.col("score_sum") / F.col("score_n"), 0)).alias("review_score"),
+        (F.col("price_cents").cast("decimal(22,0)") / 100).cast(money).alias("price_total"),
+        (F.col("freight_cents").cast("decimal(22,0)") / 100).cast(money).alias("freight_total"),
+        "n_items", "product_id",
+        (F.col("paid_cents").cast("decimal(22,0)") / 100).cast(money).alias("paid_total"),
+        "installments", "payment_type",
+    ).filter((F.col("order_status") == "delivered") & F.col("delivered_ts").isNotNull())
+    joined = integrated.join(lookups.buyers, "customer_id").join(lookups.categories, "product_id", "left")
+    return derive_features(map_region(joined, lookups.state_regions), keep=("sign",))
+
+
+def _signed(col: str | F.Column) -> F.Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return c * F.col("sign")
+
+
+# Signed partial sums kept per group; the reported means are ratios of them.
+def group_partials() -> list[F.Column]:
+    return [
+        F.sum("sign").alias("n_orders"),
+        F.sum(_signed(F.col("review_score"))).alias("score_sum"),
+        F.sum(F.when(F.col("review_score").isNotNull(), F.col("sign")).otherwise(0)).alias("score_n"),
+        F.sum(_signed("is_satisfied")).alias("satisfied"),
+        F.sum(_signed("is_late")).alias("late"),
+        F.sum(_signed(F.col("price_total"))).cast("decimal(32,2)").alias("revenue"),
+    ]
+
+
+PARTIALS_SCHEMA = "n_orders bigint, score_sum double, score_n bigint, satisfied bigint, late bigint, revenue decimal(32,2)"
+
+
+def fold_partials(previous: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the signed partial sums of ``delta`` to ``previous``; drop groups left with no orders."""
+    both = previous.unionByName(delta)
+    return both.groupBy(*keys).agg(
+        F.sum("n_orders").cast("bigint").alias("n_orders"),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("score_n").cast("bigint").alias("score_n"),
+        F.sum("satisfied").cast("bigint").alias("satisfied"),
+        F.sum("late").cast("bigint").alias("late"),
+        F.sum("revenue").cast("decimal(32,2)").alias("revenue"),
+    ).filter(F.col("n_orders") != 0)
+
+
+def grouped_sink(root: str, lookups: StaticLookups, keys: dict[str, F.Column], key_schema: str):
+    """A ``foreachBatch`` function that keeps signed partial sums per group under ``root``."""
+    names = list(keys)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = signed_fact_rows(batch, lookups)
+        delta = rows.groupBy(*[c.alias(n) for n, c in keys.items()]).agg(*group_partials())
+        prev = snapshots.latest(spark, root, below=batch_id, schema=f"{key_schema}, {PARTIALS_SCHEMA}")
+        snapshots.write_version(fold_partials(prev, delta, names).coalesce(1), root, batch_id)
+
+    return run
+
+
+def fact_sink(root: str, lookups: StaticLookups, fact_schema):
+    """A ``foreachBatch`` function that upserts changed orders into the stored fact under ``root``."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select("order_id").distinct()
+        current = signed_fact_rows(batch.filter(F.col("sign") == 1), lookups).select(*FACT_COLUMNS)
+        prev = snapshots.latest(spark, root, below=batch_id)
+        if prev is None:
+            prev = spark.createDataFrame([], fact_schema)
+        kept = prev.join(changed, "order_id", "left_anti")
+        snapshots.write_version(kept.unionByName(current), root, batch_id)
+
+    return run
+
+
+def read_grouped(spark: SparkSession, root: str, key_schema: str) -> DataFrame:
+    """Newest version of a grouped partial-sum table."""
+    return snapshots.latest(spark, root, schema=f"{key_schema}, {PARTIALS_SCHEMA}")

@@ -1,0 +1,183 @@
+"""Per-order streaming state: the four order inputs folded into one stateful operator.
+
+The inputs are unioned into one event stream keyed by ``order_id``. For each
+order the state holds only mergeable partials: the order record, review
+score sum and count, item and freight totals in cents, the first item and
+first payment by their sequence numbers, and payment totals. Whenever an
+order changes, the operator emits a retraction (sign −1) of the order's
+previous integrated record and an insertion (sign +1) of the new one, so
+downstream aggregates can be kept exact with signed sums.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from orderlens.sources.raw import SCHEMAS
+
+EVENT_COLUMNS = [
+    ("kind", "string"), ("order_id", "string"), ("customer_id", "string"), ("order_status", "string"),
+    ("purchase_text", "string"), ("delivered_text", "string"), ("estimated_text", "string"),
+    ("review_score", "int"), ("order_item_id", "int"), ("product_id", "string"),
+    ("price_cents", "bigint"), ("freight_cents", "bigint"), ("payment_sequential", "int"),
+    ("payment_type", "string"), ("payment_installments", "int"), ("payment_cents", "bigint"),
+]
+
+STATE_SCHEMA = (
+    "has_order boolean, customer_id string, order_status string, purchase_text string, "
+    "delivered_text string, estimated_text string, n_reviews bigint, score_sum bigint, score_n bigint, "
+    "n_item_rows bigint, price_cents bigint, freight_cents bigint, n_items bigint, first_item_id int, "
+    "first_product string, n_pay_rows bigint, paid_cents bigint, max_installments int, first_seq int, "
+    "first_type string"
+)
+
+RECORD_SCHEMA = (
+    "order_id string, sign int, customer_id string, order_status string, purchase_text string, "
+    "delivered_text string, estimated_text string, score_sum bigint, score_n bigint, price_cents bigint, "
+    "freight_cents bigint, n_items bigint, product_id string, paid_cents bigint, installments int, "
+    "payment_type string"
+)
+
+_EMPTY_STATE = (False, None, None, None, None, None, 0, 0, 0, 0, 0, 0, 0, None, None, 0, 0, None, None, None)
+
+
+def _cents(col: str) -> F.Column:
+    return (F.col(col) * 100).cast("bigint")
+
+
+def _events(kind: str, df: DataFrame, cols: dict[str, F.Column]) -> DataFrame:
+    out = []
+    for name, typ in EVENT_COLUMNS:
+        if name == "kind":
+            out.append(F.lit(kind).alias("kind"))
+        elif name in cols:
+            out.append(cols[name].cast(typ).alias(name))
+        else:
+            out.append(F.lit(None).cast(typ).alias(name))
+    return df.select(*out)
+
+
+def order_events(orders: DataFrame, reviews: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Union of the four (streaming or static) inputs as one typed event table."""
+    c = F.col
+    return (
+        _events("order", orders, {
+            "order_id": c("order_id"), "customer_id": c("customer_id"), "order_status": c("order_status"),
+            "purchase_text": c("order_purchase_timestamp"), "delivered_text": c("order_delivered_customer_date"),
+            "estimated_text": c("order_estimated_delivery_date"),
+        })
+        .unionByName(_events("review", reviews, {"order_id": c("order_id"), "review_score": c("review_score")}))
+        .unionByName(_events("item", items, {
+            "order_id": c("order_id"), "order_item_id": c("order_item_id"), "product_id": c("product_id"),
+            "price_cents": _cents("price"), "freight_cents": _cents("freight_value"),
+        }))
+        .unionByName(_events("payment", payments, {
+            "order_id": c("order_id"), "payment_sequential": c("payment_sequential"),
+            "payment_type": c("payment_type"), "payment_installments": c("payment_installments"),
+            "payment_cents": _cents("payment_value"),
+        }))
+    )
+
+
+def _none(v):
+    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+
+def _min_pair(cur_key, cur_val, keys: pd.Series, vals: pd.Series):
+    """Smallest (key, value) pair among the current one and the rows whose value is set."""
+    best = None if cur_val is None else (cur_key, cur_val)
+    ok = vals.notna()
+    for k, v in zip(keys[ok], vals[ok]):
+        cand = (None if pd.isna(k) else int(k), v)
+        if best is None or _pair_less(cand, best):
+            best = cand
+    return best if best is not None else (None, None)
+
+
+def _pair_less(a, b) -> bool:
+    # NULL sequence numbers sort first, as in a SQL ascending order
+    ka = (-1 if a[0] is None else 0, a[0] or 0, a[1].encode("utf-8"))
+    kb = (-1 if b[0] is None else 0, b[0] or 0, b[1].encode("utf-8"))
+    return ka < kb
+
+
+def _record(order_id: str, s: dict, sign: int) -> dict:
+    return {
+        "order_id": order_id, "sign": sign, "customer_id": s["customer_id"], "order_status": s["order_status"],
+        "purchase_text": s["purchase_text"], "delivered_text": s["delivered_text"],
+        "estimated_text": s["estimated_text"], "score_sum": s["score_sum"], "score_n": s["score_n"],
+        "price_cents": s["price_cents"], "freight_cents": s["freight_cents"], "n_items": s["n_items"],
+        "product_id": s["first_product"], "paid_cents": s["paid_cents"], "installments": s["max_installments"],
+        "payment_type": s["first_type"],
+    }
+
+
+def _complete(s: dict) -> bool:
+    return bool(s["has_order"]) and s["n_reviews"] > 0 and s["n_item_rows"] > 0 and s["n_pay_rows"] > 0
+
+
+def update_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold new events of one order into its state; emit retraction and insertion records."""
+    names = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
+    old = dict(zip(names, state.get if state.exists else _EMPTY_STATE))
+    s = dict(old)
+    for ev in batches:
+        o = ev[ev["kind"] == "order"]
+        if len(o):
+            last = o.iloc[-1]
+            s.update(has_order=True, customer_id=_none(last["customer_id"]), order_status=_none(last["order_status"]),
+                     purchase_text=_none(last["purchase_text"]), delivered_text=_none(last["delivered_text"]),
+                     estimated_text=_none(last["estimated_text"]))
+        r = ev[ev["kind"] == "review"]
+        if len(r):
+            sc = r["review_score"].dropna()
+            s["n_reviews"] += len(r)
+            s["score_sum"] += int(sc.sum())
+            s["score_n"] += len(sc)
+        it = ev[ev["kind"] == "item"]
+        if len(it):
+            s["n_item_rows"] += len(it)
+            s["price_cents"] += int(it["price_cents"].dropna().sum())
+            s["freight_cents"] += int(it["freight_cents"].dropna().sum())
+            s["n_items"] += int(it["order_item_id"].notna().sum())
+            s["first_item_id"], s["first_product"] = _min_pair(
+                s["first_item_id"], s["first_product"], it["order_item_id"], it["product_id"])
+        p = ev[ev["kind"] == "payment"]
+        if len(p):
+            s["n_pay_rows"] += len(p)
+            s["paid_cents"] += int(p["payment_cents"].dropna().sum())
+            inst = p["payment_installments"].dropna()
+            if len(inst):
+                m = int(inst.max())
+                s["max_installments"] = m if s["max_installments"] is None else max(m, s["max_installments"])
+            s["first_seq"], s["first_type"] = _min_pair(
+                s["first_seq"], s["first_type"], p["payment_sequential"], p["payment_type"])
+    state.update(tuple(s[n] for n in names))
+    out = []
+    was, now = _complete(old), _complete(s)
+    if was and (not now or _record(key[0], old, 1) != _record(key[0], s, 1)):
+        out.append(_record(key[0], old, -1))
+    if now and (not was or _record(key[0], old, 1) != _record(key[0], s, 1)):
+        out.append(_record(key[0], s, 1))
+    if out:
+        yield pd.DataFrame(out)
+
+
+def order_changes(events: DataFrame) -> DataFrame:
+    """Signed integrated records of every order changed by the events (streaming)."""
+    return events.groupBy("order_id").applyInPandasWithState(
+        update_order, RECORD_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Append-only Parquet files of one raw table as a stream with its declared schema."""
+    r = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
+    return r.parquet(folder)
