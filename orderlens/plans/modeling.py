@@ -171,3 +171,11 @@ def score_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("score_split") == "test").alias("n_test"),
     )
     return m.select("r2", "mae", *[counts.select(c).scalar().alias(c) for c in ("n_train", "n_test")])
+
+
+def approx_knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest-neighbour votes from an inverted-file index over the training rows."""
+    from orderlens.operators.knn import approx_knn_vote
+
+    mi = _model_input(spark, data_dir)
+    return approx_knn_vote(mi.filter(F.col("split") == "train"), mi.filter(F.col("split") == "test"), Z_FEATURES)
