@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,84 +89,97 @@ def _none(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
 
-def _min_pair(cur_key, cur_val, keys: pd.Series, vals: pd.Series):
+def _pair_key(k, v: str):
+    # NULL sequence numbers sort first, as in a SQL ascending order; values compare by UTF-8 bytes
+    return (k is not None, k if k is not None else 0, v.encode("utf-8"))
+
+
+def _min_pair(cur_key, cur_val, keys: np.ndarray, vals: np.ndarray):
     """Smallest (key, value) pair among the current one and the rows whose value is set."""
     best = None if cur_val is None else (cur_key, cur_val)
-    ok = vals.notna()
-    for k, v in zip(keys[ok], vals[ok]):
+    for k, v in zip(keys, vals):
+        if v is None or (not isinstance(v, str) and pd.isna(v)):
+            continue
         cand = (None if pd.isna(k) else int(k), v)
-        if best is None or _pair_less(cand, best):
+        if best is None or _pair_key(*cand) < _pair_key(*best):
             best = cand
     return best if best is not None else (None, None)
 
 
-def _pair_less(a, b) -> bool:
-    # NULL sequence numbers sort first, as in a SQL ascending order
-    ka = (-1 if a[0] is None else 0, a[0] or 0, a[1].encode("utf-8"))
-    kb = (-1 if b[0] is None else 0, b[0] or 0, b[1].encode("utf-8"))
-    return ka < kb
+_STATE_NAMES = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
+_RECORD_FIELDS = (
+    "customer_id", "order_status", "purchase_text", "delivered_text", "estimated_text", "score_sum",
+    "score_n", "price_cents", "freight_cents", "n_items", "first_product", "paid_cents",
+    "max_installments", "first_type",
+)
+_RECORD_NAMES = [f.split()[0] for f in RECORD_SCHEMA.split(", ")]
 
 
-def _record(order_id: str, s: dict, sign: int) -> dict:
-    return {
-        "order_id": order_id, "sign": sign, "customer_id": s["customer_id"], "order_status": s["order_status"],
-        "purchase_text": s["purchase_text"], "delivered_text": s["delivered_text"],
-        "estimated_text": s["estimated_text"], "score_sum": s["score_sum"], "score_n": s["score_n"],
-        "price_cents": s["price_cents"], "freight_cents": s["freight_cents"], "n_items": s["n_items"],
-        "product_id": s["first_product"], "paid_cents": s["paid_cents"], "installments": s["max_installments"],
-        "payment_type": s["first_type"],
-    }
+def _record(order_id: str, s: dict, sign: int) -> tuple:
+    return (order_id, sign, *[s[f] for f in _RECORD_FIELDS])
 
 
 def _complete(s: dict) -> bool:
     return bool(s["has_order"]) and s["n_reviews"] > 0 and s["n_item_rows"] > 0 and s["n_pay_rows"] > 0
 
 
+def _sum_int(a: np.ndarray) -> int:
+    a = a[~pd.isna(a)]
+    return int(a.sum()) if len(a) else 0
+
+
 def update_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold new events of one order into its state; emit retraction and insertion records."""
-    names = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
-    old = dict(zip(names, state.get if state.exists else _EMPTY_STATE))
+    old = dict(zip(_STATE_NAMES, state.get if state.exists else _EMPTY_STATE))
     s = dict(old)
     for ev in batches:
-        o = ev[ev["kind"] == "order"]
+        kind = ev["kind"].to_numpy()
+        o = np.flatnonzero(kind == "order")
         if len(o):
-            last = o.iloc[-1]
-            s.update(has_order=True, customer_id=_none(last["customer_id"]), order_status=_none(last["order_status"]),
-                     purchase_text=_none(last["purchase_text"]), delivered_text=_none(last["delivered_text"]),
-                     estimated_text=_none(last["estimated_text"]))
-        r = ev[ev["kind"] == "review"]
-        if len(r):
-            sc = r["review_score"].dropna()
-            s["n_reviews"] += len(r)
-            s["score_sum"] += int(sc.sum())
+            i = o[-1]
+            s["has_order"] = True
+            for src, dst in (("customer_id", "customer_id"), ("order_status", "order_status"),
+                             ("purchase_text", "purchase_text"), ("delivered_text", "delivered_text"),
+                             ("estimated_text", "estimated_text")):
+                s[dst] = _none(ev[src].iat[i])
+        r = kind == "review"
+        if r.any():
+            sc = ev["review_score"].to_numpy()[r]
+            sc = sc[~pd.isna(sc)]
+            s["n_reviews"] += int(r.sum())
+            s["score_sum"] += int(sc.sum()) if len(sc) else 0
             s["score_n"] += len(sc)
-        it = ev[ev["kind"] == "item"]
-        if len(it):
-            s["n_item_rows"] += len(it)
-            s["price_cents"] += int(it["price_cents"].dropna().sum())
-            s["freight_cents"] += int(it["freight_cents"].dropna().sum())
-            s["n_items"] += int(it["order_item_id"].notna().sum())
+        it = kind == "item"
+        if it.any():
+            s["n_item_rows"] += int(it.sum())
+            s["price_cents"] += _sum_int(ev["price_cents"].to_numpy()[it])
+            s["freight_cents"] += _sum_int(ev["freight_cents"].to_numpy()[it])
+            s["n_items"] += int((~pd.isna(ev["order_item_id"].to_numpy()[it])).sum())
             s["first_item_id"], s["first_product"] = _min_pair(
-                s["first_item_id"], s["first_product"], it["order_item_id"], it["product_id"])
-        p = ev[ev["kind"] == "payment"]
-        if len(p):
-            s["n_pay_rows"] += len(p)
-            s["paid_cents"] += int(p["payment_cents"].dropna().sum())
-            inst = p["payment_installments"].dropna()
+                s["first_item_id"], s["first_product"],
+                ev["order_item_id"].to_numpy()[it], ev["product_id"].to_numpy()[it])
+        p = kind == "payment"
+        if p.any():
+            s["n_pay_rows"] += int(p.sum())
+            s["paid_cents"] += _sum_int(ev["payment_cents"].to_numpy()[p])
+            inst = ev["payment_installments"].to_numpy()[p]
+            inst = inst[~pd.isna(inst)]
             if len(inst):
                 m = int(inst.max())
                 s["max_installments"] = m if s["max_installments"] is None else max(m, s["max_installments"])
             s["first_seq"], s["first_type"] = _min_pair(
-                s["first_seq"], s["first_type"], p["payment_sequential"], p["payment_type"])
-    state.update(tuple(s[n] for n in names))
-    out = []
+                s["first_seq"], s["first_type"],
+                ev["payment_sequential"].to_numpy()[p], ev["payment_type"].to_numpy()[p])
+    state.update(tuple(s[n] for n in _STATE_NAMES))
     was, now = _complete(old), _complete(s)
-    if was and (not now or _record(key[0], old, 1) != _record(key[0], s, 1)):
+    before, after = _record(key[0], old, 1), _record(key[0], s, 1)
+    out = []
+    if was and (not now or before != after):
         out.append(_record(key[0], old, -1))
-    if now and (not was or _record(key[0], old, 1) != _record(key[0], s, 1)):
-        out.append(_record(key[0], s, 1))
+    if now and (not was or before != after):
+        out.append(after)
     if out:
-        yield pd.DataFrame(out)
+        yield pd.DataFrame(out, columns=_RECORD_NAMES)
 
 
 def order_changes(events: DataFrame) -> DataFrame:
