@@ -107,3 +107,24 @@ def repeat_buyer_satisfaction(fact: DataFrame) -> DataFrame:
         F.try_divide(F.sum("score_sum"), F.sum("score_n")).alias("avg_score"),
         F.try_divide(F.sum("satisfied") * 100.0, F.sum("n")).alias("satisfied_pct"),
     )
+
+
+def seller_satisfaction(fact: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: fact orders it took part in, its item rows there, mean score, satisfaction, lateness.
+
+    An order counts once for each seller with an item in it. Items are first
+    reduced to one row per (seller, order), then joined to the fact on the
+    order; the final per-seller aggregation combines partial sums inside each
+    task, so a seller holding a large share of all items stays cheap.
+    """
+    per_order = items.filter(F.col("seller_id").isNotNull()).groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("item_rows")
+    )
+    joined = per_order.join(fact.select("order_id", "review_score", "is_satisfied", "is_late"), "order_id")
+    return joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("item_rows").alias("n_items"),
+        F.avg("review_score").alias("avg_score"),
+        pct_of("is_satisfied").alias("satisfied_pct"),
+        pct_of("is_late").alias("late_pct"),
+    )

@@ -158,3 +158,8 @@ def primary_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_reason_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.primary_reason_shares(stored_fact(spark, data_dir))
+
+
+def seller_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, score, satisfaction and lateness per seller."""
+    return breakdowns.seller_satisfaction(stored_fact(spark, data_dir), run_for(spark, data_dir).tables.items)
