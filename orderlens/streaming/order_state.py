@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -182,10 +183,146 @@ def update_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         yield pd.DataFrame(out, columns=_RECORD_NAMES)
 
 
-def order_changes(events: DataFrame) -> DataFrame:
-    """Signed integrated records of every order changed by the events (streaming)."""
-    return events.groupBy("order_id").applyInPandasWithState(
-        update_order, RECORD_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+BUCKET_STATE_SCHEMA = "orders binary"
+
+# Defaults of an order's partials before any of its rows arrived.
+_DEFAULTS = dict(zip(_STATE_NAMES, _EMPTY_STATE))
+_INT_FIELDS = ("n_reviews", "score_sum", "score_n", "n_item_rows", "price_cents", "freight_cents",
+               "n_items", "n_pay_rows", "paid_cents")
+
+
+def _to_bytes(df: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(df, preserve_index=True)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as w:
+        w.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(b: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(pa.py_buffer(b)).read_all().to_pandas()
+
+
+def _first_pairs(ev: pd.DataFrame, key: str, val: str) -> pd.DataFrame:
+    """Per order, the smallest (key, value) pair among rows whose value is set."""
+    rows = ev[ev[val].notna()][["order_id", key, val]].copy()
+    if rows.empty:
+        return pd.DataFrame(columns=[key, val], index=pd.Index([], name="order_id"))
+    rows["_k"] = rows[key].fillna(-(2**62))
+    rows["_v"] = rows[val].map(lambda x: x.encode("utf-8"))
+    rows = rows.sort_values(["order_id", "_k", "_v"]).drop_duplicates("order_id")
+    return rows.set_index("order_id")[[key, val]]
+
+
+def _batch_partials(ev: pd.DataFrame) -> pd.DataFrame:
+    """Partials of one batch of events, one row per order."""
+    ids = pd.Index(ev["order_id"].unique(), name="order_id")
+    out = pd.DataFrame(index=ids)
+    o = ev[ev["kind"] == "order"].drop_duplicates("order_id", keep="last").set_index("order_id")
+    out["has_order"] = ids.isin(o.index)
+    for col in ("customer_id", "order_status", "purchase_text", "delivered_text", "estimated_text"):
+        out[col] = o[col].reindex(ids)
+    r = ev[ev["kind"] == "review"].groupby("order_id")
+    out["n_reviews"] = r.size().reindex(ids).fillna(0)
+    out["score_sum"] = r["review_score"].sum().reindex(ids).fillna(0)
+    out["score_n"] = r["review_score"].count().reindex(ids).fillna(0)
+    it = ev[ev["kind"] == "item"]
+    g = it.groupby("order_id")
+    out["n_item_rows"] = g.size().reindex(ids).fillna(0)
+    out["price_cents"] = g["price_cents"].sum().reindex(ids).fillna(0)
+    out["freight_cents"] = g["freight_cents"].sum().reindex(ids).fillna(0)
+    out["n_items"] = g["order_item_id"].count().reindex(ids).fillna(0)
+    fi = _first_pairs(it, "order_item_id", "product_id").reindex(ids)
+    out["first_item_id"], out["first_product"] = fi["order_item_id"], fi["product_id"]
+    pm = ev[ev["kind"] == "payment"]
+    g = pm.groupby("order_id")
+    out["n_pay_rows"] = g.size().reindex(ids).fillna(0)
+    out["paid_cents"] = g["payment_cents"].sum().reindex(ids).fillna(0)
+    out["max_installments"] = g["payment_installments"].max().reindex(ids)
+    fp = _first_pairs(pm, "payment_sequential", "payment_type").reindex(ids)
+    out["first_seq"], out["first_type"] = fp["payment_sequential"], fp["payment_type"]
+    return out
+
+
+def _merge_pairs(old: pd.DataFrame, new: pd.DataFrame, key: str, val: str) -> tuple[pd.Series, pd.Series]:
+    ok, ov, nk, nv = old[key], old[val], new[key], new[val]
+    take_new = ov.isna() | (
+        nv.notna()
+        & (
+            (nk.fillna(-(2**62)) < ok.fillna(-(2**62)))
+            | ((nk.fillna(-(2**62)) == ok.fillna(-(2**62)))
+               & (nv.fillna("").map(lambda x: x.encode("utf-8")) < ov.fillna("").map(lambda x: x.encode("utf-8"))))
+        )
+    )
+    return nk.where(take_new, ok), nv.where(take_new, ov)
+
+
+def _records(order_ids, df: pd.DataFrame, sign: int) -> pd.DataFrame:
+    rec = pd.DataFrame({"order_id": order_ids, "sign": sign})
+    for src, dst in zip(_RECORD_FIELDS, _RECORD_NAMES[2:]):
+        rec[dst] = df[src].to_numpy()
+    return rec
+
+
+def _is_complete(df: pd.DataFrame) -> pd.Series:
+    return df["has_order"].astype(bool) & (df["n_reviews"] > 0) & (df["n_item_rows"] > 0) & (df["n_pay_rows"] > 0)
+
+
+def update_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one bucket's new events into its orders' partials; emit retractions and insertions."""
+    ev = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        st = _from_bytes(state.get[0])
+    else:
+        st = pd.DataFrame({n: pd.Series(dtype=object) for n in _STATE_NAMES}, index=pd.Index([], name="order_id"))
+    batch = _batch_partials(ev)
+    ids = batch.index
+    old = st.reindex(ids)
+    for n, d in _DEFAULTS.items():
+        if d is not None:
+            old[n] = old[n].fillna(d)
+    new = old.copy()
+    has = batch["has_order"].astype(bool)
+    new["has_order"] = old["has_order"].astype(bool) | has
+    for col in ("customer_id", "order_status", "purchase_text", "delivered_text", "estimated_text"):
+        new[col] = batch[col].where(has, old[col])
+    for col in _INT_FIELDS:
+        new[col] = old[col].astype("int64") + batch[col].astype("int64")
+    new["max_installments"] = pd.concat([old["max_installments"], batch["max_installments"]], axis=1).max(axis=1)
+    new["first_item_id"], new["first_product"] = _merge_pairs(old, batch, "first_item_id", "first_product")
+    new["first_seq"], new["first_type"] = _merge_pairs(old, batch, "first_seq", "first_type")
+
+    was, now = _is_complete(old), _is_complete(new)
+    fields = list(_RECORD_FIELDS)
+    same = (old[fields].astype(object).where(old[fields].notna(), None)
+            == new[fields].astype(object).where(new[fields].notna(), None)).all(axis=1)
+    retract = was & (~now | ~same)
+    insert = now & (~was | ~same)
+
+    merged = pd.concat([st.drop(index=ids, errors="ignore"), new[_STATE_NAMES]])
+    state.update((_to_bytes(merged.astype(object).where(merged.notna(), None)),))
+    out = pd.concat([
+        _records(ids[retract.to_numpy()], old[retract], -1),
+        _records(ids[insert.to_numpy()], new[insert], 1),
+    ], ignore_index=True)
+    if len(out):
+        for c in ("score_sum", "score_n", "price_cents", "freight_cents", "n_items", "paid_cents"):
+            out[c] = out[c].astype("int64")
+        out["installments"] = out["installments"].astype("float64")
+        yield out
+
+
+def order_changes(events: DataFrame, state_buckets: int) -> DataFrame:
+    """Signed integrated records of every order changed by the events (streaming).
+
+    State is kept per hash bucket of ``order_id`` (``state_buckets`` of them,
+    fixed for the life of a checkpoint), each holding the partials of its
+    orders. Buckets amortise Spark's fixed cost per stateful key over many
+    orders; a bucket should hold a few thousand orders at most.
+    """
+    keyed = events.withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(state_buckets)).cast("int"))
+    return keyed.groupBy("_bucket").applyInPandasWithState(
+        update_bucket, RECORD_SCHEMA, BUCKET_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 
