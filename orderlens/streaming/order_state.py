@@ -1,7 +1,7 @@
 """Per-order streaming state: the four order inputs folded into one stateful operator.
 
-The inputs are unioned into one event stream keyed by ``order_id``. For each
-order the state holds only mergeable partials: the order record, review
+The inputs are unioned into one event stream; state is kept per hash bucket
+of ``order_id``, and for each order of a bucket it holds only mergeable partials: the order record, review
 score sum and count, item and freight totals in cents, the first item and
 first payment by their sequence numbers, and payment totals. Whenever an
 order changes, the operator emits a retraction (sign −1) of the order's
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -86,27 +85,6 @@ def order_events(orders: DataFrame, reviews: DataFrame, items: DataFrame, paymen
     )
 
 
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def _pair_key(k, v: str):
-    # NULL sequence numbers sort first, as in a SQL ascending order; values compare by UTF-8 bytes
-    return (k is not None, k if k is not None else 0, v.encode("utf-8"))
-
-
-def _min_pair(cur_key, cur_val, keys: np.ndarray, vals: np.ndarray):
-    """Smallest (key, value) pair among the current one and the rows whose value is set."""
-    best = None if cur_val is None else (cur_key, cur_val)
-    for k, v in zip(keys, vals):
-        if v is None or (not isinstance(v, str) and pd.isna(v)):
-            continue
-        cand = (None if pd.isna(k) else int(k), v)
-        if best is None or _pair_key(*cand) < _pair_key(*best):
-            best = cand
-    return best if best is not None else (None, None)
-
-
 _STATE_NAMES = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
 _RECORD_FIELDS = (
     "customer_id", "order_status", "purchase_text", "delivered_text", "estimated_text", "score_sum",
@@ -116,73 +94,6 @@ _RECORD_FIELDS = (
 _RECORD_NAMES = [f.split()[0] for f in RECORD_SCHEMA.split(", ")]
 
 
-def _record(order_id: str, s: dict, sign: int) -> tuple:
-    return (order_id, sign, *[s[f] for f in _RECORD_FIELDS])
-
-
-def _complete(s: dict) -> bool:
-    return bool(s["has_order"]) and s["n_reviews"] > 0 and s["n_item_rows"] > 0 and s["n_pay_rows"] > 0
-
-
-def _sum_int(a: np.ndarray) -> int:
-    a = a[~pd.isna(a)]
-    return int(a.sum()) if len(a) else 0
-
-
-def update_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new events of one order into its state; emit retraction and insertion records."""
-    old = dict(zip(_STATE_NAMES, state.get if state.exists else _EMPTY_STATE))
-    s = dict(old)
-    for ev in batches:
-        kind = ev["kind"].to_numpy()
-        o = np.flatnonzero(kind == "order")
-        if len(o):
-            i = o[-1]
-            s["has_order"] = True
-            for src, dst in (("customer_id", "customer_id"), ("order_status", "order_status"),
-                             ("purchase_text", "purchase_text"), ("delivered_text", "delivered_text"),
-                             ("estimated_text", "estimated_text")):
-                s[dst] = _none(ev[src].iat[i])
-        r = kind == "review"
-        if r.any():
-            sc = ev["review_score"].to_numpy()[r]
-            sc = sc[~pd.isna(sc)]
-            s["n_reviews"] += int(r.sum())
-            s["score_sum"] += int(sc.sum()) if len(sc) else 0
-            s["score_n"] += len(sc)
-        it = kind == "item"
-        if it.any():
-            s["n_item_rows"] += int(it.sum())
-            s["price_cents"] += _sum_int(ev["price_cents"].to_numpy()[it])
-            s["freight_cents"] += _sum_int(ev["freight_cents"].to_numpy()[it])
-            s["n_items"] += int((~pd.isna(ev["order_item_id"].to_numpy()[it])).sum())
-            s["first_item_id"], s["first_product"] = _min_pair(
-                s["first_item_id"], s["first_product"],
-                ev["order_item_id"].to_numpy()[it], ev["product_id"].to_numpy()[it])
-        p = kind == "payment"
-        if p.any():
-            s["n_pay_rows"] += int(p.sum())
-            s["paid_cents"] += _sum_int(ev["payment_cents"].to_numpy()[p])
-            inst = ev["payment_installments"].to_numpy()[p]
-            inst = inst[~pd.isna(inst)]
-            if len(inst):
-                m = int(inst.max())
-                s["max_installments"] = m if s["max_installments"] is None else max(m, s["max_installments"])
-            s["first_seq"], s["first_type"] = _min_pair(
-                s["first_seq"], s["first_type"],
-                ev["payment_sequential"].to_numpy()[p], ev["payment_type"].to_numpy()[p])
-    state.update(tuple(s[n] for n in _STATE_NAMES))
-    was, now = _complete(old), _complete(s)
-    before, after = _record(key[0], old, 1), _record(key[0], s, 1)
-    out = []
-    if was and (not now or before != after):
-        out.append(_record(key[0], old, -1))
-    if now and (not was or before != after):
-        out.append(after)
-    if out:
-        yield pd.DataFrame(out, columns=_RECORD_NAMES)
-
-
 BUCKET_STATE_SCHEMA = "orders binary"
 
 # Defaults of an order's partials before any of its rows arrived.
