@@ -69,94 +69,117 @@ def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of score, delivery days, freight and price."""
     return describe.describe_numeric(stored_fact(spark, data_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same summary with sketch-based quartiles and exact counts, means and extremes."""
     return describe.approx_describe_numeric(stored_fact(spark, data_dir))
 
 
 def score_central_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median, mode and standard deviation of the review score."""
     return describe.central_tendency(stored_fact(spark, data_dir))
 
 
 def kpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 satisfaction and delivery indicators as one row."""
     return describe.kpi_panel(stored_fact(spark, data_dir))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per review score."""
     return describe.score_distribution(stored_fact(spark, data_dir))
 
 
 def score_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, mean score and share satisfied for late against on-time orders."""
     return describe.score_by_lateness(stored_fact(spark, data_dir))
 
 
 def delivery_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of delivery days for satisfied and dissatisfied orders."""
     return describe.delivery_box_stats(stored_fact(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations among the score and the six model features."""
     return describe.correlation_matrix(stored_fact(spark, data_dir))
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six features ranked by the size of their correlation with the score."""
     return describe.target_correlations(describe.correlation_matrix(stored_fact(spark, data_dir)))
 
 
 def satisfaction_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share satisfied per region, from the lowest."""
     return breakdowns.satisfaction_by_region(stored_fact(spark, data_dir))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten categories with the most orders."""
     return breakdowns.top_categories(stored_fact(spark, data_dir))
 
 
 def satisfaction_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, score, satisfaction, lateness and delivery time per category."""
     return breakdowns.satisfaction_by_category(stored_fact(spark, data_dir))
 
 
 def monthly_satisfaction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, score, satisfaction, lateness and delay per purchase month."""
     return breakdowns.monthly_satisfaction_trend(stored_fact(spark, data_dir))
 
 
 def satisfaction_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, score, satisfaction and lateness per buyer state, with its region."""
     return breakdowns.satisfaction_by_state(stored_fact(spark, data_dir))
 
 
 def kpi_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, revenue, ticket, score, satisfaction, lateness, delivery time and freight per region."""
     return breakdowns.kpi_by_region(stored_fact(spark, data_dir))
 
 
 def delay_score_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and share satisfied for every whole number of days early or late."""
     return breakdowns.delay_score_curve(stored_fact(spark, data_dir))
 
 
 def score_by_lateness_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late against on-time comparison within each region."""
     return breakdowns.score_by_lateness_region(stored_fact(spark, data_dir))
 
 
 def payment_type_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, score, satisfaction and instalment share per first payment type."""
     return breakdowns.payment_type_satisfaction(stored_fact(spark, data_dir))
 
 
 def repeat_buyer_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single against repeat buyers: persons, orders, score and satisfaction."""
     return breakdowns.repeat_buyer_satisfaction(stored_fact(spark, data_dir))
 
 
 def above_median_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: delivery time, freight and price above the whole fact's medians."""
     return drivers.above_median_flags(stored_fact(spark, data_dir))
 
 
 def problem_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Among dissatisfied orders, the share showing each of five problems."""
     return drivers.problem_prevalence(stored_fact(spark, data_dir))
 
 
 def primary_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One main reason per dissatisfied order, first match in priority order."""
     return drivers.primary_reason(stored_fact(spark, data_dir))
 
 
 def primary_reason_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percentage of dissatisfied orders per main reason."""
     return drivers.primary_reason_shares(stored_fact(spark, data_dir))
 
 
