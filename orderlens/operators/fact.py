@@ -111,13 +111,22 @@ def integrate(
     state_regions: DataFrame,
 ) -> DataFrame:
     """All joins of the fact, before its row drops (the 'integrated' stage)."""
-    joined = (
+    core = (
         delivered.join(review_rollup(reviews), "order_id")
         .join(item_rollup(items), "order_id")
         .join(payment_rollup(payments), "order_id")
         .join(buyers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
-        .join(product_categories(products, category_names), "product_id", "left")
     )
+    # An order without a product cannot match a category. Its join key becomes its own
+    # order id with a flag no category row carries, so NULL keys spread over all
+    # reducers instead of piling up in one, in a single pass.
+    cats = product_categories(products, category_names).select(
+        F.col("product_id").alias("_pkey"), F.lit(False).alias("_nokey"), "category"
+    )
+    keyed = core.withColumn("_pkey", F.coalesce("product_id", "order_id")).withColumn(
+        "_nokey", F.col("product_id").isNull()
+    )
+    joined = keyed.join(cats, ["_pkey", "_nokey"], "left").drop("_pkey", "_nokey")
     return map_region(joined, state_regions)
 
 
