@@ -128,3 +128,35 @@ def seller_satisfaction(fact: DataFrame, items: DataFrame) -> DataFrame:
         pct_of("is_satisfied").alias("satisfied_pct"),
         pct_of("is_late").alias("late_pct"),
     )
+
+
+def _leg_days(start: str, end: str) -> F.Column:
+    """Fractional days from ``start`` to ``end`` on the wall clock; NULL when missing or negative."""
+    from orderlens.functions.dates import MICROS_PER_DAY, wall_clock_micros
+
+    d = (wall_clock_micros(end) - wall_clock_micros(start)) / float(MICROS_PER_DAY)
+    return F.when(d >= 0, d)
+
+
+def delivery_leg_times(fact: DataFrame, parsed_orders: DataFrame) -> DataFrame:
+    """Late against on-time orders: mean days spent in approval, carrier hand-over and transit.
+
+    Shows which leg of the delivery explains lateness. A leg counts only when
+    both of its dates are readable and in order; ``n_complete`` counts orders
+    with all three legs.
+    """
+    dates = parsed_orders.select("order_id", "approved_ts", "carrier_ts")
+    legs = fact.select("order_id", "is_late", "purchase_ts", "delivered_ts").join(dates, "order_id").select(
+        "is_late",
+        _leg_days("purchase_ts", "approved_ts").alias("approval"),
+        _leg_days("approved_ts", "carrier_ts").alias("handover"),
+        _leg_days("carrier_ts", "delivered_ts").alias("transit"),
+    )
+    complete = F.col("approval").isNotNull() & F.col("handover").isNotNull() & F.col("transit").isNotNull()
+    return legs.groupBy("is_late").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.avg("approval").alias("approval_days"),
+        F.avg("handover").alias("handover_days"),
+        F.avg("transit").alias("transit_days"),
+        F.count_if(complete).alias("n_complete"),
+    )

@@ -186,3 +186,9 @@ def primary_reason_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, score, satisfaction and lateness per seller."""
     return breakdowns.seller_satisfaction(stored_fact(spark, data_dir), run_for(spark, data_dir).tables.items)
+
+
+def delivery_leg_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean approval, hand-over and transit days of late against on-time orders."""
+    run = run_for(spark, data_dir)
+    return breakdowns.delivery_leg_times(stored_fact(spark, data_dir), fact_ops.parse_order_dates(run.tables.orders))
