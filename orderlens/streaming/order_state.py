@@ -155,16 +155,19 @@ def _batch_partials(ev: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _sort_key(series: pd.Series) -> pd.Series:
+    """Sequence numbers as floats with NULL first."""
+    return pd.to_numeric(series, errors="coerce").astype("float64").fillna(-(2.0**62))
+
+
+def _utf8(series: pd.Series) -> pd.Series:
+    return series.map(lambda x: x.encode("utf-8") if isinstance(x, str) else b"")
+
+
 def _merge_pairs(old: pd.DataFrame, new: pd.DataFrame, key: str, val: str) -> tuple[pd.Series, pd.Series]:
     ok, ov, nk, nv = old[key], old[val], new[key], new[val]
-    take_new = ov.isna() | (
-        nv.notna()
-        & (
-            (nk.fillna(-(2**62)) < ok.fillna(-(2**62)))
-            | ((nk.fillna(-(2**62)) == ok.fillna(-(2**62)))
-               & (nv.fillna("").map(lambda x: x.encode("utf-8")) < ov.fillna("").map(lambda x: x.encode("utf-8"))))
-        )
-    )
+    okf, nkf = _sort_key(ok), _sort_key(nk)
+    take_new = ov.isna() | (nv.notna() & ((nkf < okf) | ((nkf == okf) & (_utf8(nv) < _utf8(ov)))))
     return nk.where(take_new, ok), nv.where(take_new, ov)
 
 
@@ -191,7 +194,8 @@ def update_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     old = st.reindex(ids)
     for n, d in _DEFAULTS.items():
         if d is not None:
-            old[n] = old[n].fillna(d)
+            col = old[n].astype(object)
+            old[n] = col.where(col.notna(), d)
     new = old.copy()
     has = batch["has_order"].astype(bool)
     new["has_order"] = old["has_order"].astype(bool) | has
@@ -210,12 +214,15 @@ def update_bucket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     retract = was & (~now | ~same)
     insert = now & (~was | ~same)
 
-    merged = pd.concat([st.drop(index=ids, errors="ignore"), new[_STATE_NAMES]])
+    kept = st.drop(index=ids, errors="ignore")
+    merged = pd.concat([kept, new[_STATE_NAMES]]) if len(kept) else new[_STATE_NAMES]
     state.update((_to_bytes(merged.astype(object).where(merged.notna(), None)),))
-    out = pd.concat([
+    parts = [
         _records(ids[retract.to_numpy()], old[retract], -1),
         _records(ids[insert.to_numpy()], new[insert], 1),
-    ], ignore_index=True)
+    ]
+    parts = [p for p in parts if len(p)]
+    out = pd.concat(parts, ignore_index=True) if len(parts) > 1 else (parts[0] if parts else pd.DataFrame())
     if len(out):
         for c in ("score_sum", "score_n", "price_cents", "freight_cents", "n_items", "paid_cents"):
             out[c] = out[c].astype("int64")
