@@ -56,14 +56,18 @@ class Run:
                 stratified_split,
             )
 
-            feats = standardize_features(self.order_fact())
-            strat = stratified_split(feats)
-            scored_rows = feats.filter(F.col("review_score").isNotNull()).select("order_id")
-            rand = random_split(scored_rows).withColumnRenamed("split", "score_split")
-            folds = assign_folds(feats.select("order_id", "is_satisfied")).select("order_id", "fold")
-            table = strat.join(rand, "order_id", "left").join(folds, "order_id")
-            path = new_table_path(self.spark, "model_input")
-            write_table(table, path, key="order_id")
+            # the sizing passes of the splits and folds all read the scaled features
+            feats = standardize_features(self.order_fact()).cache()
+            try:
+                strat = stratified_split(feats)
+                scored_rows = feats.filter(F.col("review_score").isNotNull()).select("order_id")
+                rand = random_split(scored_rows).withColumnRenamed("split", "score_split")
+                folds = assign_folds(feats.select("order_id", "is_satisfied")).select("order_id", "fold")
+                table = strat.join(rand, "order_id", "left").join(folds, "order_id")
+                path = new_table_path(self.spark, "model_input")
+                write_table(table, path, key="order_id")
+            finally:
+                feats.unpersist()
             self.model_input_path = path
         return self.spark.read.parquet(self.model_input_path)
 
