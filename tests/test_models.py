@@ -175,3 +175,16 @@ def test_kmeans_recovers_blobs_and_keeps_its_laws(spark):
     truth = dict(zip([f"p{i:04d}" for i in range(len(seg))], seg))
     pairs = {(truth[p], c) for p, c in zip(out.customer_unique_id, out.cluster)}
     assert len(pairs) == 4
+
+
+@pytest.mark.parametrize("with_folds", [False, True])
+def test_self_join_knn_equals_general_search(spark, with_folds):
+    from orderlens.operators.knn import knn_vote_self
+
+    df, _, _ = _points(spark, n=300)
+    if with_folds:
+        df = df.withColumn("fold", (F.abs(F.hash("order_id")) % 5).cast("int"))
+    fold = "fold" if with_folds else None
+    a = {r.order_id: r.probability for r in knn_vote_self(df, Z_FEATURES, k=15, fold=fold, block_rows=64).collect()}
+    b = {r.order_id: r.probability for r in knn_vote(df, df, Z_FEATURES, k=15, fold=fold, block_rows=64).collect()}
+    assert a == b
