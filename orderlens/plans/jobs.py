@@ -13,7 +13,6 @@ _MODULES = (
     "orderlens.plans.modeling",
     "orderlens.plans.segmentation",
     "orderlens.plans.rules",
-    "orderlens.plans.streaming_jobs",
     "orderlens.plans.analysis",
 )
 
