@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from orderlens.config import new_table_path
 from orderlens.llm.decontamination import find_benchmark_passages, items_digest
 from orderlens.llm.language import fit_language_model, identify_language
+from orderlens.llm.line_quality import judge_documents
 from orderlens.llm.main_text import extract_main_text
+from orderlens.llm.near_duplicates import group_near_duplicates
 from orderlens.llm.packing import pack_pieces, token_pieces
 from orderlens.llm.text import fold
 from orderlens.llm.token_files import read_token_files, write_token_files
@@ -76,3 +78,16 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_warc(files, payloads=False).select(
         F.col("record_key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are long, varied and original enough to train on."""
+    judged = judge_documents(_table(spark, data_dir, "documents"), [F.col("doc_id")])
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return group_near_duplicates(_table(spark, data_dir, "documents"))
