@@ -8,8 +8,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlens.llm.text import ascii_words, map_batches, texts_of
+from orderlens.llm.text import ascii_words, extended, map_batches, texts_of
 
 WINDOW = 10
 # Benchmark words whose windows are searched for in one pass; it bounds what is sent to the tasks.
@@ -106,11 +107,10 @@ def find_benchmark_passages(
     each with a bounded index.
     """
     rows = docs.select(*keep, F.col(text).alias("_text"))
-    kept = rows.drop("_text").schema
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
+    kept = rows.drop("_text")
     span = pa.list_(pa.list_(pa.int64()))
 
-    def search(rows: DataFrame, index: Index, schema: str, last: bool) -> DataFrame:
+    def search(rows: DataFrame, index: Index, schema: StructType, last: bool) -> DataFrame:
         shared = rows.sparkSession.sparkContext.broadcast(index)
 
         def work(batch: pa.RecordBatch) -> dict:
@@ -135,9 +135,9 @@ def find_benchmark_passages(
     waiting: dict[bytes, set[int]] = {}
     for windows in _blocks(benchmark, item, item_text, block_words):
         if waiting:
-            rows = search(rows, _indexed(rows, waiting), f"{schema}, _text string, {found}", False).checkpoint()
+            rows = search(rows, _indexed(rows, waiting), extended(kept, found).add("_text", "string"), False).checkpoint()
         waiting = windows
-    return search(rows, _indexed(rows, waiting), f"{schema}, n_words bigint, n_hit bigint, {found}", True)
+    return search(rows, _indexed(rows, waiting), extended(kept, f"n_words bigint, n_hit bigint, {found}"), True)
 
 
 def _indexed(docs: DataFrame, windows: dict[bytes, set[int]]) -> Index:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import new_table_path
+from orderlens.llm.context_mixing import score_texts
 from orderlens.llm.decontamination import find_benchmark_passages, items_digest
 from orderlens.llm.language import fit_language_model, identify_language
 from orderlens.llm.line_quality import judge_documents
@@ -91,3 +92,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return group_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a language model of six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(True))
+    return score_texts(docs, docs.where(~held_out), [F.col("doc_id"), held_out.alias("held_out")])

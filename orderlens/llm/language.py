@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import Memo, map_batches, plain_words, texts_of
+from orderlens.llm.text import Memo, extended, map_batches, plain_words, texts_of
 
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -155,5 +155,4 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[Column],
             return {**{c: batch.column(c) for c in batch.schema.names if c != "_text"}, "lang_pred": names, "score": scores}
 
     rows = docs.select(*keep, F.col(text).alias("_text"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.drop("_text").schema)
-    return map_batches(rows, Identify, f"{schema}, lang_pred string, score double")
+    return map_batches(rows, Identify, extended(rows, "lang_pred string, score double"))

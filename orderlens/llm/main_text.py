@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import map_batches, texts_of
+from orderlens.llm.text import extended, map_batches, texts_of
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -184,5 +184,4 @@ def extract_main_text(pages: DataFrame, keep: list[Column], html: str = "html")
         return {**kept, "text": texts, "n_chars": [len(t) for t in texts]}
 
     rows = pages.select(*keep, F.col(html).alias("_html"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.drop("_html").schema)
-    return map_batches(rows, work, f"{schema}, text string, n_chars long")
+    return map_batches(rows, work, extended(rows, "text string, n_chars long"))

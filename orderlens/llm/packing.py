@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import new_table_path
-from orderlens.llm.text import map_batches, texts_of
+from orderlens.llm.text import extended, map_batches, texts_of
 from orderlens.llm.tokens import ID, text_encoder
 
 # Pieces that one task packs at a time; it bounds the task's memory.
@@ -44,8 +44,7 @@ def token_pieces(
         return {**kept, "piece": pieces, "start": starts, "length": lengths, "ids_crc32": sums}
 
     rows = docs.select(*keep, F.col(text).alias("_text"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.drop("_text").schema)
-    return map_batches(rows, cut, f"{schema}, piece int, start long, length long, ids_crc32 long")
+    return map_batches(rows, cut, extended(rows, "piece int, start long, length long, ids_crc32 long"))
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -117,8 +116,7 @@ def _pack_groups(pieces: DataFrame, n_pieces: int, round_: int, capacity: int) -
             out = out.append_column(name, pa.array(values))
         return out
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("_group").applyInArrow(pack, f"{schema}, sequence_id bigint, offset bigint, open boolean")
+    return dealt.groupBy("_group").applyInArrow(pack, extended(pieces, "sequence_id bigint, offset bigint, open boolean"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 # ASCII characters that separate plain words: everything but letters and digits.
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
@@ -38,7 +40,7 @@ def texts_of(batch: pa.RecordBatch, name: str) -> list[bytes]:
 
 
 def map_batches(
-    df: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object] | None], schema: str, rows: int = 1000
+    df: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object] | None], schema: str | StructType, rows: int = 1000
 ) -> DataFrame:
     """Apply ``work`` to slices of at most ``rows`` rows; it returns the columns of ``schema`` by name.
 
@@ -56,18 +58,14 @@ def map_batches(
                         {k: v if isinstance(v, pa.Array) else pa.array(v, types.get(k)) for k, v in out.items()}
                     )
 
-    types = _arrow_types(schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    types = {f.name: to_arrow_type(f.dataType) for f in schema if not isinstance(f.dataType, (ArrayType, StructType))}
     return df.mapInArrow(run, schema)
 
 
-def _arrow_types(schema: str) -> dict[str, pa.DataType]:
-    """Arrow types of the flat columns in a ``name type, ...`` schema; nested ones are left to inference."""
-    known = {
-        "long": pa.int64(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "float": pa.float32(),
-        "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary(),
-    }
-    pairs = (part.split() for part in schema.split(",") if len(part.split()) == 2)
-    return {name: known[kind] for name, kind in pairs if kind in known}
+def extended(rows: DataFrame, added: str) -> StructType:
+    """The schema of ``rows`` without its working columns, which start with an underscore, and with ``added``."""
+    return StructType([*(f for f in rows.schema if not f.name.startswith("_")), *StructType.fromDDL(added)])
 
 
 class Memo(dict):

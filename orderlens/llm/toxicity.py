@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import Memo, map_batches, plain_words, texts_of
+from orderlens.llm.text import Memo, extended, map_batches, plain_words, texts_of
 
 STEM_LENGTHS = (4, 5, 6)
 
@@ -180,8 +180,7 @@ def score_toxicity(
             return {**kept, "score": scores, "predicted": [int(s >= 0.5) for s in scores], "passages": pa.array(passages, pa.list_(passage))}
 
     rows = docs.select(*keep, F.col(text).alias("_text"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.drop("_text").schema)
     return map_batches(
         rows, Score,
-        f"{schema}, score double, predicted int, passages array<struct<first_word:bigint,last_word:bigint,log_odds:double>>",
+        extended(rows, "score double, predicted int, passages array<struct<first_word:bigint,last_word:bigint,log_odds:double>>"),
     )
