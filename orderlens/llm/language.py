@@ -41,7 +41,7 @@ class LanguageModel:
         }
 
     def _log_frequency(self, counts) -> np.ndarray:
-        table = np.array(list(counts), dtype=np.float64).reshape(-1, len(self.languages))
+        table = np.array(list(counts), dtype=np.float64).reshape(len(counts), len(self.languages))
         if not len(table):
             return table
         return np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.config import bounded_broadcast, new_table_path
+from orderlens.config import BROADCAST_MAX_ROWS, bounded_broadcast, new_table_path
 
 MIN_WORDS = 50
 # A line in more distinct texts of one host than this is taken out of them.
@@ -58,45 +58,50 @@ def with_repetition(docs: DataFrame, text: str) -> DataFrame:
     }).drop("_words", "_lines", "_windows", "_sorted", "_repeated")
 
 
-def _normal_lines(text: Column) -> Column:
-    """Trimmed lines in lower case, each number as one 0; lines without a word are left out."""
-    plain = F.regexp_replace(F.lower(text), "[0-9]+", "0")
-    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\x0b"))), lambda line: line != "")
+def _normal(line: Column) -> Column:
+    """A line trimmed and in lower case, each number as one 0."""
+    return F.btrim(F.regexp_replace(F.lower(line), "[0-9]+", "0"), F.lit(" \t\r\f\x0b"))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = new_table_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def shared_lines(docs: DataFrame, host: str, text: str, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """For each text with lines that too many texts of its host share: the hashes of those lines.
+    """For each text with lines that too many texts of its host share: ``removed``, the hashes of those
+    lines, and ``left``, the share of the text's characters outside them.
 
-    Columns: ``_text_key`` (see ``text_key``) and ``removed``.
+    ``_text_key`` names the text (see ``text_key``).
     A line counts once in each distinct text. Near copies of one document
     would make all its lines frequent, so a line is only shared if at least
     half of its texts also differ in the words right before and after it.
     """
-    spark = docs.sparkSession
-    rows = docs.select(text_key(F.col(host), F.col(text)).alias("_text_key"), F.col(host).alias("h"), _normal_lines(F.col(text)).alias("lines"))
+    rows = docs.select(text_key(F.col(host), F.col(text)).alias("_text_key"), F.col(host).alias("h"), F.filter(F.transform(F.split(text, "\n"), _normal), lambda line: line != "").alias("lines"), F.length(text).alias("size"))
     often = (
         rows.select(F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64("h", line)))).alias("line"))
         .groupBy("line").count().where(F.col("count") > max_texts).select("line")
     )
-    path = new_table_path(spark, "frequent_lines")
-    often.write.parquet(path)
-    often = bounded_broadcast(spark.read.parquet(path))
+    often = bounded_broadcast(_stored(often, "frequent_lines"))
     lines = F.col("lines")
     described = F.transform(lines, lambda line, i: F.struct(
-        F.xxhash64("h", line).alias("line"),
+        F.xxhash64("h", line).alias("line"), F.length(line).alias("n"),
         F.xxhash64(F.substring_index(_before(lines, i), " ", -3), F.substring_index(F.get(lines, i + 1), " ", 3)).alias("around"),
     ))
-    found = rows.select("_text_key", F.explode(described).alias("x")).select("_text_key", "x.*").join(often, "line")
+    found = rows.select("_text_key", "size", F.explode(described).alias("x")).select("_text_key", "size", "x.*").join(often, "line")
     # One row for a line of a text, however many copies of the text there are.
-    once = found.groupBy("_text_key", "line").agg(F.min("around").alias("around"))
-    path = new_table_path(spark, "lines_of_texts")
-    once.write.parquet(path)
-    once = spark.read.parquet(path)
+    once = found.groupBy("_text_key", "line").agg(
+        F.min("around").alias("around"), F.max("n").alias("n"), F.max("size").alias("size")
+    )
+    once = _stored(once, "lines_of_texts")
     shared = (
         once.groupBy("line", "around").count().groupBy("line").agg(F.sum("count").alias("texts"), F.count("*").alias("places"))
         .where((F.col("texts") > max_texts) & (2 * F.col("places") >= F.col("texts"))).select("line")
     )
-    return once.join(bounded_broadcast(shared), "line").groupBy("_text_key").agg(F.collect_set("line").alias("removed"))
+    return once.join(bounded_broadcast(shared), "line").groupBy("_text_key").agg(
+        F.collect_set("line").alias("removed"), (1 - F.sum("n") / F.max("size")).alias("left")
+    )
 
 
 def text_key(host: Column, text: Column) -> Column:
@@ -104,34 +109,47 @@ def text_key(host: Column, text: Column) -> Column:
     return F.struct(F.xxhash64(host, text).alias("a"), F.xxhash64(text, F.length(text), host).alias("b"))
 
 
+def _left_join(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join rows with a table of distinct texts. Copies of one text may be a large share of all rows,
+    so unless the texts fit a broadcast, each is dealt to several partitions."""
+    if texts.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        return rows.join(F.broadcast(texts), "_text_key", "left")
+    spread = texts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(_SALTS)).cast("int")
+    return rows.withColumn("_salt", salt).join(spread, ["_text_key", "_salt"], "left").drop("_salt")
+
+
 def judge_documents(
     docs: DataFrame, keep: list[Column], host: str = "source", text: str = "text", min_words: int = MIN_WORDS,
     max_texts: int = MAX_TEXTS, min_left: float = MIN_LEFT,
 ) -> DataFrame:
-    """The columns ``keep`` with every document's counts, verdict and text without shared lines.
+    """The columns ``keep`` with every document's counts and verdict.
 
     ``base_failed`` marks documents with fewer than ``min_words`` words or
     with more than half of them in repeated three-word windows. ``kept`` is
-    false for those, and for documents that lose more than ``1 - min_left``
-    of their characters with the lines that more than ``max_texts`` texts of
-    their host share. ``clean_text`` is the text without those lines. Null
-    and empty texts fail; rows without a host form one host; equal rows get
-    equal verdicts.
+    false for those, and for documents that keep less than ``min_left`` of
+    their characters without the lines that more than ``max_texts`` texts of
+    their host share. Null and empty texts fail; rows without a host form one
+    host; equal rows get equal verdicts.
     """
     named = docs.select(*keep, F.col(host).alias("_host"), F.col(text).alias("_text"))
-    counted = with_repetition(named, "_text").withColumns({
-        "_text_key": text_key(F.col("_host"), F.col("_text")), "_salt": F.pmod(F.monotonically_increasing_id(), F.lit(_SALTS)).cast("int"),
-    })
-    # Copies of one text may be a large share of all rows, so each text's lines are dealt to several partitions.
-    lines = shared_lines(named, "_host", "_text", max_texts).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    joined = counted.join(lines, ["_text_key", "_salt"], "left")
-    gone = F.col("removed")
-    # The lines as they stand, beside their normal forms' keys.
-    stands = F.transform(F.split("_text", "\n"), lambda line: F.struct(
-        line.alias("line"), F.xxhash64("_host", F.btrim(F.regexp_replace(F.lower(line), "[0-9]+", "0"), F.lit(" \t\r\f\x0b"))).alias("key")
-    ))
-    left = F.array_join(F.transform(F.filter(stands, lambda x: ~F.array_contains(gone, x["key"])), lambda x: x["line"]), "\n")
-    judged = joined.withColumn("clean_text", F.when(gone.isNull(), F.col("_text")).otherwise(left))
+    counted = with_repetition(named, "_text").withColumn("_text_key", text_key(F.col("_host"), F.col("_text"))).drop("_text", "_host")
+    lines = shared_lines(docs, host, text, max_texts)
+    depleted = _stored(lines.where(F.col("left") < min_left).select("_text_key", F.lit(True).alias("_depleted")), "depleted_texts")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    depleted = gone.isNotNull() & (F.length("clean_text") < min_left * F.length("_text"))
-    return judged.withColumns({"base_failed": failed, "kept": ~failed & ~depleted}).drop("_host", "_text", "_text_key", "_salt", "removed")
+    judged = _left_join(counted, depleted).withColumn("base_failed", failed)
+    return judged.withColumn("kept", ~failed & F.col("_depleted").isNull()).drop("_text_key", "_depleted")
+
+
+def remove_shared_lines(
+    docs: DataFrame, keep: list[Column], host: str = "source", text: str = "text", max_texts: int = MAX_TEXTS
+) -> DataFrame:
+    """The columns ``keep`` with ``clean_text``: the text without the lines that many texts of its host share."""
+    named = docs.select(*keep, F.col(host).alias("_host"), F.col(text).alias("_text"))
+    keyed = named.withColumn("_text_key", text_key(F.col("_host"), F.col("_text")))
+    joined = _left_join(keyed, _stored(shared_lines(docs, host, text, max_texts).select("_text_key", "removed"), "shared_lines"))
+    # The lines as they stand, beside the hashes of their normal forms.
+    stands = F.transform(F.split("_text", "\n"), lambda line: F.struct(line.alias("line"), F.xxhash64("_host", _normal(line)).alias("key")))
+    left = F.filter(stands, lambda x: ~F.array_contains("removed", x["key"]))
+    clean = F.when(F.col("removed").isNull(), F.col("_text")).otherwise(F.array_join(F.transform(left, lambda x: x["line"]), "\n"))
+    return joined.withColumn("clean_text", clean).drop("_host", "_text", "_text_key", "removed")

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -289,8 +289,17 @@ def _verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: f
     return map_batches(with_texts.select("a", "b", "s", "t"), compare, "a binary, b binary", 500)
 
 
-def first_of_groups(docs: DataFrame, columns: list[Column] | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents whose key is the smallest of their near-duplicate group."""
-    groups = group_near_duplicates(docs, key, text)
+def first_of_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents whose key is the smallest of their near-duplicate group, one row for each key.
+
+    Documents without words and those without a key all stay.
+    """
+    groups = _stored(group_near_duplicates(docs, key, text), "groups")
     others = groups.where(F.col(key) != F.col("group_id")).select(key).distinct()
-    return docs.join(bounded_broadcast(others), key, "left_anti").select(*(columns or ["*"]))
+    first = docs.join(bounded_broadcast(others), key, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    repeated = groups.where(F.col(key) == F.col("group_id")).groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
+        return first
+    repeated = bounded_broadcast(_stored(repeated, "repeated_keys"))
+    again = first.join(repeated, key, "left_semi").select(first.columns).dropDuplicates([key])
+    return first.join(repeated, key, "left_anti").select(first.columns).unionByName(again)

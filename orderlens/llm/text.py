@@ -55,7 +55,7 @@ def map_batches(
                 out = apply(batch.slice(start, rows))
                 if out is not None:
                     yield pa.RecordBatch.from_pydict(
-                        {k: v if isinstance(v, pa.Array) else pa.array(v, types.get(k)) for k, v in out.items()}
+                        {k: out[k] if isinstance(out[k], pa.Array) else pa.array(out[k], types.get(k)) for k in schema.names}
                     )
 
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
