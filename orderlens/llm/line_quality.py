@@ -138,7 +138,10 @@ def judge_documents(
     depleted = _stored(lines.where(F.col("left") < min_left).select("_text_key", F.lit(True).alias("_depleted")), "depleted_texts")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = _left_join(counted, depleted).withColumn("base_failed", failed)
-    return judged.withColumn("kept", ~failed & F.col("_depleted").isNull()).drop("_text_key", "_depleted")
+    # One expression over both sides of the join: a filter on it then stays above the counts
+    # instead of repeating how they are computed.
+    kept = F.when(F.col("_depleted").isNull(), ~failed).otherwise(F.lit(False))
+    return judged.withColumn("kept", kept).drop("_text_key", "_depleted")
 
 
 def remove_shared_lines(
