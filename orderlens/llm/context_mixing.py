@@ -160,7 +160,8 @@ def fit_mixer(vocabulary: DataFrame, n_words: int) -> Mixer:
         for part in np.array_split(used, max(1, len(used) // 100_000)):
             yield pa.RecordBatch.from_pydict({"slot": part, "zeros": flat[part, 0], "ones": flat[part, 1]})
 
-    dealt = words.repartition(max(1, -(-n_words // TASK_WORDS)), "word")
+    # Few tasks with many words each: a task adds up its words' bits before it passes them on.
+    dealt = words.coalesce(max(1, -(-n_words // TASK_WORDS)))
     sums = dealt.mapInArrow(count, "slot long, zeros float, ones float").groupBy("slot").agg(
         F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")
     ).toArrow()
@@ -182,7 +183,7 @@ def fit_mixer(vocabulary: DataFrame, n_words: int) -> Mixer:
             yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [mixer.weights.tobytes()], "refined": [mixer.refined.tobytes()]})
 
     every = max(1, n_words // WEIGHT_WORDS)
-    chosen = words.where(F.pmod(F.xxhash64("word"), F.lit(every)) == 0).repartition(4, "word")
+    chosen = words.where(F.pmod(F.xxhash64("word"), F.lit(every)) == 0).coalesce(4)
     found = chosen.mapInArrow(train, "seen long, weights binary, refined binary").collect()
     mixer = shared.value
     if found:
