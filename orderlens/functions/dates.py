@@ -18,6 +18,11 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\
 MICROS_PER_DAY = 86_400_000_000
 
 
+def strip(text: Column) -> Column:
+    """Text without surrounding white space of any kind: spaces, tabs and line breaks."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_timestamp(text: Column | str) -> Column:
     """Text to ``timestamp_ntz``; NULL for anything but a real date in the accepted layout.
 
@@ -25,7 +30,7 @@ def parse_timestamp(text: Column | str) -> Column:
     layouts (for example 'DD/MM/YYYY HH:MM') and the cast rejects impossible
     dates and times, without failing the job.
     """
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    t = strip(F.col(text) if isinstance(text, str) else text)
     return F.when(t.rlike(TIMESTAMP_TEXT), t.try_cast("timestamp_ntz"))
 
 

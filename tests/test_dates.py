@@ -8,6 +8,7 @@ def test_parse_timestamp_layouts(spark):
     cases = [
         ("2018-01-02 10:00:00", dt.datetime(2018, 1, 2, 10)),
         (" 2018-01-02 10:00:00 ", dt.datetime(2018, 1, 2, 10)),
+        ("\t2018-01-02 10:00:00\r\n", dt.datetime(2018, 1, 2, 10)),
         ("2018-01-02", dt.datetime(2018, 1, 2)),
         ("2018-01-02 10:05", dt.datetime(2018, 1, 2, 10, 5)),
         ("2018-01-02T10:05:06.5", dt.datetime(2018, 1, 2, 10, 5, 6, 500000)),

@@ -177,6 +177,14 @@ def test_kmeans_recovers_blobs_and_keeps_its_laws(spark):
     assert len(pairs) == 4
 
 
+def test_kmeans_with_one_point_shared_by_most_persons(spark):
+    few = [(f"q{i}", float(i), float(i % 3), 5.0 * i) for i in range(6)]
+    rows = [(f"p{i}", 0.5, 0.5, 0.5) for i in range(12_000)] + few
+    df = spark.createDataFrame(rows, "customer_unique_id string, z_recency double, z_frequency double, z_monetary double")
+    assert kmeans_segments(df).select("cluster").distinct().count() == 4
+    assert kmeans_segments(df.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("with_folds", [False, True])
 def test_self_join_knn_equals_general_search(spark, with_folds):
     from orderlens.operators.knn import knn_vote_self
