@@ -2,14 +2,16 @@
 
 A text is its lower-cased words and one end. A word that the corpus holds is
 predicted by its frequency. Any other is spelled: coded bit by bit, each bit
-predicted from the bytes before it in the word.
+predicted from the bytes before it in the word. Both are mixed with how often
+the word came earlier in the same text, which counts for more as a text grows.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count as counter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ _GATES = 8 * 3  # bit of the byte, and how well the word so far is known
 _FACTOR, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 # Words per counting task, words that fit the mixing weights, and the most frequent words that every scoring task holds.
 TASK_WORDS, WEIGHT_WORDS, HELD_WORDS = 1_000_000, 400_000, 300_000
+# The share of the prediction that a long text's own earlier words get, and after how many words they get half of it.
+OWN_SHARE, OWN_HALF = 0.35, 50
 
 
 def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
@@ -127,6 +131,19 @@ class Mixer:
         return result
 
 
+def own_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """At each word of a text, the share left to the corpus, and the word's own earlier share in proportion to it.
+
+    A word of corpus probability p gets ``left * (p + own)``. Over all words
+    that adds up to one, as both parts look only at the words before.
+    """
+    seen: dict[bytes, counter] = defaultdict(counter)
+    earlier = np.fromiter((next(seen[w]) for w in words), float, len(words))
+    at = np.arange(len(words))
+    left = 1 - OWN_SHARE * at / (at + OWN_HALF)
+    return left, OWN_SHARE * earlier / (at + OWN_HALF) / left
+
+
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """How often each word occurs, with one end (the empty word) per document; A to Z count as lower case."""
 
@@ -201,7 +218,7 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[Column], text:
     texts hold, ``train_tokens``, ``base_score`` (word frequencies with one
     added to each count), ``score`` (the model's) and its ``bits_per_byte``.
     The model keeps the share of words that occur once for new words, which
-    it spells. A null or empty text is an end alone. Frequent words are
+    it spells, and mixes in the text's own earlier words. A null or empty text is an end alone. Frequent words are
     looked up in the tasks, all others in a join with the vocabulary.
     """
     spark = docs.sparkSession
@@ -227,7 +244,7 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[Column], text:
         def __init__(self):
             words, n = frequent.value
             self.row = {w: i for i, w in enumerate(words)}
-            values = [np.log10((n + 1) / (total + distinct + 1)), np.log10((1 - new) * n / max(1, total)), np.ones(len(n))]
+            values = [np.log10((n + 1) / (total + distinct + 1)), (1 - new) * n / max(1, total), np.ones(len(n))]
             self.values = np.append(np.stack(values, axis=1), [[0.0, 0.0, 0.0]], axis=0)
 
         def __call__(self, batch: pa.RecordBatch) -> dict:
@@ -235,41 +252,48 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[Column], text:
             sums, sizes, rest = [], [], []
             for i, data in zip(ids, texts_of(batch, "t"), strict=True):
                 words = [*data.lower().split(), b""]
-                rows = [self.row.get(w, -1) for w in words]
-                sums.append(self.values[rows].sum(axis=0))
+                rows = np.array([self.row.get(w, -1) for w in words])
+                left, own = own_words(words)
+                base, p, known = self.values[rows].T
+                sums.append((base.sum(), np.log10(left).sum() + np.log10((p + own)[rows >= 0]).sum(), known.sum()))
                 sizes.append((len(words), len(data)))
-                if -1 in rows:
-                    rest.extend((i, w, n) for w, n in Counter(w for w, r in zip(words, rows, strict=True) if r < 0).items())
+                others: dict[bytes, list[float]] = defaultdict(list)
+                for at in np.flatnonzero(rows < 0).tolist():
+                    others[words[at]].append(float(own[at]))
+                rest.extend((i, w, again) for w, (_, *again) in others.items())
             none = [None] * len(rest)
             table = np.array(sums).reshape(-1, 3)
             return {
-                "id": ids + [r[0] for r in rest], "word": [None] * len(ids) + [r[1] for r in rest], "n_tokens": [s[0] for s in sizes] + [r[2] for r in rest],
+                "id": ids + [r[0] for r in rest], "word": [None] * len(ids) + [r[1] for r in rest], "n_tokens": [s[0] for s in sizes] + [1 + len(r[2]) for r in rest],
+                "again": pa.array([None] * len(ids) + [r[2] for r in rest], pa.list_(pa.float64())),
                 "n_bytes": [s[1] for s in sizes] + none, "base": table[:, 0].tolist() + none, "p": table[:, 1].tolist() + none,
                 "known": table[:, 2].tolist() + none,
             }
 
     rows = docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*keep).alias("keep"), F.col(text).alias("t"))
     looked_up = stored(
-        map_batches(rows, LookUp, "id long, word binary, n_tokens long, n_bytes long, base double, p double, known double"), "word_sums"
+        map_batches(rows, LookUp, "id long, word binary, n_tokens long, again array<double>, n_bytes long, base double, p double, known double"), "word_sums"
     )
     rare = stored(
-        looked_up.where("word is not null").select("id", "word", F.col("n_tokens").alias("times")).join(vocabulary, "word", "left"), "rare_words"
+        looked_up.where("word is not null").select("id", "word", "again").join(vocabulary, "word", "left"), "rare_words"
     )
 
     def spell(batch: pa.RecordBatch) -> dict:
         words = batch.column("word").to_pylist()
         distinct_words = list(set(words))
         p = dict(zip(distinct_words, (mixer.value.log10_probability(distinct_words) + np.log10(new)).tolist(), strict=True))
-        return {"id": batch.column("id"), "times": batch.column("times"), "n": [0] * len(words), "p": [p[w] for w in words]}
+        return {"id": batch.column("id"), "again": batch.column("again"), "n": [0] * len(words), "p": [p[w] for w in words]}
 
-    fields = "id long, times long, n long, p double"
-    spelled = map_batches(rare.where("n is null").select("id", "word", "times"), spell, fields, 50_000)
-    known = rare.where("n is not null").select("id", "times", "n", F.log10((1 - new) * F.col("n") / max(1, total)).alias("p"))
+    fields = "id long, again array<double>, n long, p double"
+    spelled = map_batches(rare.where("n is null").select("id", "word", "again"), spell, fields, 50_000)
+    known = rare.where("n is not null").select("id", "again", "n", F.log10((1 - new) * F.col("n") / max(1, total)).alias("p"))
+    times = F.size("again") + 1
+    repeats = F.aggregate("again", F.lit(0.0), lambda sum_, own: sum_ + F.log10(F.pow(F.lit(10.0), F.col("p")) + own))
     parts = known.unionByName(spelled).select(
         "id", F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_bytes"),
-        (F.col("times") * F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))).alias("base"), (F.col("times") * F.col("p")).alias("p"),
-        F.when(F.col("n") > 0, F.col("times")).otherwise(0).cast("double").alias("known"),
-    ).unionByName(looked_up.where("word is null").drop("word"))
+        (times * F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))).alias("base"), (F.col("p") + repeats).alias("p"),
+        F.when(F.col("n") > 0, times).otherwise(0).cast("double").alias("known"),
+    ).unionByName(looked_up.where("word is null").drop("word", "again"))
     sums = parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_bytes", "base", "p", "known")])
     return rows.select("id", "keep.*").join(sums, "id").select(
         *[f"`{c}`" for c in rows.select("keep.*").columns], "n_tokens", F.col("known").cast("long").alias("n_known"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.config import new_table_path
-from orderlens.llm.context_mixing import score_texts
+from orderlens.llm import context_mixing
+from orderlens.llm.context_mixing import OWN_HALF, OWN_SHARE, score_texts
 from orderlens.llm.main_text import extract_main_text, extract_text
 from orderlens.llm.packing import best_fit_decreasing, fewest_bins, pack_pieces, token_pieces
 from orderlens.llm.token_files import decode_ranks, encode_ranks, read_token_files, write_token_files
@@ -122,6 +123,33 @@ def test_language_model_scores(spark):
     assert nothing["n_known"] == 0 and nothing["score"] < 0
 
 
+def test_repeated_words_count_for_more_and_as_a_plain_sum_says(spark, monkeypatch):
+    texts = ["the cat sat on the mat"] * 30 + ["a dog ran to the cat"] * 20 + ["one"]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    asked = ["cat dog cat cat the dog", "qzx cat qzx qzx", "qzx", "qzx " * 3000]
+    docs = spark.createDataFrame(list(enumerate(asked)), "i long, text string")
+
+    def scores() -> list[float]:
+        return [r["score"] for r in score_texts(docs, training, [F.col("i")]).orderBy("i").collect()]
+
+    got = scores()
+    counts = Counter(w for t in texts for w in [*t.split(), None])
+    total, new = sum(counts.values()), 2 / (sum(counts.values()) + 2)
+    spelled = 10 ** got[2] / ((1 - new) * counts[None] / total) / (1 - OWN_SHARE / (1 + OWN_HALF))
+
+    def plain(text: str) -> float:
+        words, result = [*text.split(), None], 0.0
+        for i, word in enumerate(words):
+            p = (1 - new) * counts[word] / total if word in counts else spelled
+            share = OWN_SHARE * i / (i + OWN_HALF)
+            result += math.log10((1 - share) * p + share * words[:i].count(word) / max(1, i))
+        return result
+
+    assert all(abs(score - plain(text)) < 1e-6 * abs(score) for score, text in zip(got, asked, strict=True))
+    monkeypatch.setattr(context_mixing, "HELD_WORDS", 0)  # every word is then looked up in the join
+    assert np.allclose(scores(), got, rtol=1e-9)
+
+
 def test_main_text(spark):
     article = "The cat and the dog are in the house of the king, and it is a very long way to the town."
     page = f"""<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class="with-sidebar">
