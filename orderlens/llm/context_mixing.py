@@ -31,8 +31,9 @@ _GATES = 8 * 3  # bit of the byte, and how well the word so far is known
 _FACTOR, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 # Words per counting task, words that fit the mixing weights, and the most frequent words that every scoring task holds.
 TASK_WORDS, WEIGHT_WORDS, HELD_WORDS = 1_000_000, 400_000, 300_000
-# The share of the prediction that a long text's own earlier words get, and after how many words they get half of it.
-OWN_SHARE, OWN_HALF = 0.35, 50
+# Shares of the prediction that a long text's own earlier words may get, and after how many words they get half of it.
+OWN_SHARES, OWN_HALF = (0.0, 0.05, 0.15, 0.3, 0.5, 0.75), 10
+RARE = 1e-7  # stands for the probability of a word that is not held in the tasks, where shares are weighed
 
 
 def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
@@ -131,17 +132,30 @@ class Mixer:
         return result
 
 
-def own_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def own_words(words: list[bytes], p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At each word of a text, the share left to the corpus, and the word's own earlier share in proportion to it.
 
     A word of corpus probability p gets ``left * (p + own)``. Over all words
-    that adds up to one, as both parts look only at the words before.
+    that adds up to one, as both parts look only at the words before. Each of
+    ``OWN_SHARES`` counts by how well it predicted the text so far. ``p`` are
+    the corpus probabilities, 0 where they are not at hand.
     """
     seen: dict[bytes, counter] = defaultdict(counter)
     earlier = np.fromiter((next(seen[w]) for w in words), float, len(words))
     at = np.arange(len(words))
-    left = 1 - OWN_SHARE * at / (at + OWN_HALF)
-    return left, OWN_SHARE * earlier / (at + OWN_HALF) / left
+    grown, repeated = at / (at + OWN_HALF), earlier / (at + OWN_HALF)
+    share, shares = np.empty(len(words)), np.array(OWN_SHARES)[:, None]
+    belief = np.zeros_like(shares)
+    for start in range(0, len(words), 100_000):  # bounds the memory for very long texts
+        part = slice(start, start + 100_000)
+        gained = np.log((1 - shares * grown[part]) * np.maximum(p[part], RARE) + shares * repeated[part])
+        after = belief + np.cumsum(gained, axis=1)
+        before = np.hstack([belief, after[:, :-1]])
+        weight = np.exp(before - before.max(axis=0))
+        share[part] = (shares * weight).sum(axis=0) / weight.sum(axis=0)
+        belief = after[:, -1:]
+    left = 1 - share * grown
+    return left, share * repeated / left
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -253,8 +267,8 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[Column], text:
             for i, data in zip(ids, texts_of(batch, "t"), strict=True):
                 words = [*data.lower().split(), b""]
                 rows = np.array([self.row.get(w, -1) for w in words])
-                left, own = own_words(words)
                 base, p, known = self.values[rows].T
+                left, own = own_words(words, p)
                 sums.append((base.sum(), np.log10(left).sum() + np.log10((p + own)[rows >= 0]).sum(), known.sum()))
                 sizes.append((len(words), len(data)))
                 others: dict[bytes, list[float]] = defaultdict(list)

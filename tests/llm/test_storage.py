@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from orderlens.config import new_table_path
 from orderlens.llm import context_mixing
-from orderlens.llm.context_mixing import OWN_HALF, OWN_SHARE, score_texts
+from orderlens.llm.context_mixing import OWN_HALF, OWN_SHARES, RARE, score_texts
 from orderlens.llm.main_text import extract_main_text, extract_text
 from orderlens.llm.packing import best_fit_decreasing, fewest_bins, pack_pieces, token_pieces
 from orderlens.llm.token_files import decode_ranks, encode_ranks, read_token_files, write_token_files
@@ -132,22 +132,26 @@ def test_repeated_words_count_for_more_and_as_a_plain_sum_says(spark, monkeypatc
     def scores() -> list[float]:
         return [r["score"] for r in score_texts(docs, training, [F.col("i")]).orderBy("i").collect()]
 
-    got = scores()
     counts = Counter(w for t in texts for w in [*t.split(), None])
     total, new = sum(counts.values()), 2 / (sum(counts.values()) + 2)
-    spelled = 10 ** got[2] / ((1 - new) * counts[None] / total) / (1 - OWN_SHARE / (1 + OWN_HALF))
 
-    def plain(text: str) -> float:
-        words, result = [*text.split(), None], 0.0
+    def plain(text: str, spelled: float, held: bool) -> float:
+        words, result, weights = [*text.split(), None], 0.0, dict.fromkeys(OWN_SHARES, 1.0)
         for i, word in enumerate(words):
             p = (1 - new) * counts[word] / total if word in counts else spelled
-            share = OWN_SHARE * i / (i + OWN_HALF)
-            result += math.log10((1 - share) * p + share * words[:i].count(word) / max(1, i))
+            own, grown = words[:i].count(word) / (i + OWN_HALF), i / (i + OWN_HALF)
+            share = sum(s * w for s, w in weights.items()) / sum(weights.values())
+            result += math.log10((1 - share * grown) * p + share * own)
+            seen = p if held and word in counts else RARE
+            weights = {s: w * ((1 - s * grown) * seen + s * own) for s, w in weights.items()}
+            weights = {s: w / max(weights.values()) for s, w in weights.items()}
         return result
 
-    assert all(abs(score - plain(text)) < 1e-6 * abs(score) for score, text in zip(got, asked, strict=True))
-    monkeypatch.setattr(context_mixing, "HELD_WORDS", 0)  # every word is then looked up in the join
-    assert np.allclose(scores(), got, rtol=1e-9)
+    for held in (300_000, 0):  # without held words, every word is looked up in the join
+        monkeypatch.setattr(context_mixing, "HELD_WORDS", held)
+        got = scores()
+        spelled = 10 ** (got[2] - plain("qzx", 1.0, held > 0))
+        assert all(abs(score - plain(text, spelled, held > 0)) < 1e-6 * abs(score) for score, text in zip(got, asked, strict=True))
 
 
 def test_main_text(spark):
