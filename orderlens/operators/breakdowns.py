@@ -160,3 +160,75 @@ def delivery_leg_times(fact: DataFrame, parsed_orders: DataFrame) -> DataFrame:
         F.avg("transit").alias("transit_days"),
         F.count_if(complete).alias("n_complete"),
     )
+
+
+def freight_share_satisfaction(fact: DataFrame) -> DataFrame:
+    """Orders, score and satisfaction per band of freight as a percentage of the order price.
+
+    Bands are ten points wide and named by their lower bound; the last one,
+    100, is open. The division is exact, so an order on a bound belongs to the
+    band above it. Orders without a positive price have no share.
+    """
+    tens = F.expr("freight_total * 10 div price_total")
+    band = (F.least(F.greatest(tens, F.lit(0)), F.lit(10)) * 10).cast("int")
+    return fact.filter(F.col("price_total") > 0).groupBy(band.alias("band_from")).agg(*satisfaction_stats())
+
+
+def category_lateness_drivers(fact: DataFrame) -> DataFrame:
+    """Categories ranked by how much lower late orders score than those on time.
+
+    Gaps that agree in nine decimals rank by category; categories without late
+    or without on-time scores have no gap and come last.
+    """
+    late, on_time = (F.avg(F.when(F.col("is_late") == x, F.col("review_score"))) for x in (1, 0))
+    g = fact.filter(F.col("category").isNotNull()).groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_orders"), pct_of("is_late").alias("late_pct"),
+        late.alias("avg_score_late"), on_time.alias("avg_score_on_time"),
+    ).withColumn("score_gap", F.col("avg_score_on_time") - F.col("avg_score_late"))
+    w = Window.orderBy(F.round("score_gap", 9).desc_nulls_last(), F.col("category"))
+    return g.select(F.row_number().over(w).cast("int").alias("rank"), *g.columns)
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """How many buyers return in each month after their first order, by its month and outcome.
+
+    One aggregation per person keeps the first order and the distinct purchase
+    months, whose number the calendar bounds; the rest counts persons.
+    """
+    month = F.trunc(F.to_date("purchase_ts"), "month")
+    first = F.min(F.struct("purchase_ts", "order_id", "is_satisfied", month.alias("month")))
+    persons = fact.groupBy("customer_unique_id").agg(first.alias("first"), F.collect_set(month).alias("months"))
+    visits = persons.select(
+        F.col("first.month").alias("cohort_month"), F.col("first.is_satisfied").alias("first_satisfied"),
+        F.explode("months").alias("month"),
+    )
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = visits.groupBy("cohort_month", "first_satisfied", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_persons")
+    )
+    # Everybody bought in month 0, so the largest count of a group is its size.
+    size = F.max("n_persons").over(Window.partitionBy("cohort_month", "first_satisfied"))
+    return counts.withColumn("retained_pct", F.col("n_persons") * 100.0 / size)
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Hours from survey to answer per survey day, with the means of satisfied and dissatisfied reviews.
+
+    A review stored several times, for other orders or with other comments,
+    counts once. Reviews with an unreadable date, or answered before they were
+    sent, are left out.
+    """
+    from orderlens.functions.dates import parse_timestamp, wall_clock_micros
+
+    dates = ["review_creation_date", "review_answer_timestamp"]
+    distinct = reviews.select("review_id", "review_score", *dates).distinct()
+    parsed = distinct.select("review_score", *[parse_timestamp(c).alias(c) for c in dates])
+    hours = (wall_clock_micros(dates[1]) - wall_clock_micros(dates[0])) / 3_600_000_000.0
+    timed = parsed.select("review_score", F.to_date(dates[0]).alias("review_date"), hours.alias("hours")).filter("hours >= 0")
+    quartiles = [F.percentile("hours", q).alias(f"{name}_hours") for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))]
+    return timed.groupBy("review_date").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("hours").alias("avg_hours"), F.min("hours").alias("min_hours"),
+        *quartiles, F.max("hours").alias("max_hours"),
+        F.avg(F.when(F.col("review_score") >= 4, F.col("hours"))).alias("avg_hours_satisfied"),
+        F.avg(F.when(F.col("review_score") < 4, F.col("hours"))).alias("avg_hours_dissatisfied"),
+    )

@@ -31,6 +31,9 @@ REPORTS = (
     ("primary_reason_shares", descriptive.primary_reason_shares),
     ("classifier_comparison", modeling.classifier_comparison),
     ("best_model", modeling.best_model),
+    ("best_model_confusion_matrix", modeling.best_model_confusion_matrix),
+    ("best_model_report", modeling.best_model_report),
+    ("fitted_model_evaluation", modeling.fitted_model_evaluation),
     ("overfit_gap", modeling.overfit_gap),
     ("score_regression_report", modeling.score_regression_report),
     ("coefficient_importance", modeling.coefficient_importance),

@@ -8,7 +8,7 @@ its lineage is cut at the stored table.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +39,7 @@ class Run:
     fingerprint: tuple = ()
 
     model_input_path: str | None = None
+    score_paths: dict[str, str] = field(default_factory=dict)
 
     def model_input(self) -> DataFrame:
         """Stored model table: z-scored features, stratified split, score split and folds.

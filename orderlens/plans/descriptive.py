@@ -192,3 +192,25 @@ def delivery_leg_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean approval, hand-over and transit days of late against on-time orders."""
     run = run_for(spark, data_dir)
     return breakdowns.delivery_leg_times(stored_fact(spark, data_dir), fact_ops.parse_order_dates(run.tables.orders))
+
+
+def freight_share_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Satisfaction by bands of freight as a share of the order price."""
+    return breakdowns.freight_share_satisfaction(stored_fact(spark, data_dir))
+
+
+
+def category_lateness_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories ranked by how much a late delivery lowers their score."""
+    return breakdowns.category_lateness_drivers(stored_fact(spark, data_dir))
+
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning buyers by month of, and satisfaction with, their first order."""
+    return breakdowns.cohort_retention(stored_fact(spark, data_dir))
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buyers take to answer the survey, per survey day and by satisfaction."""
+    return breakdowns.review_response_time(run_for(spark, data_dir).tables.reviews)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.config import new_table_path, write_table
+from orderlens.config import new_table_path, table_path, write_table
 from orderlens.operators import classifiers, evaluation, regression
 from orderlens.operators.features import Z_FEATURES
 from orderlens.plans.context import run_for, stored_fact
@@ -129,6 +129,40 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _comparison(spark, data_dir).orderBy(F.col("f1").desc(), "position").limit(1).select("model", "f1", "auc")
 
 
+def _stored_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    """A classifier's test-row scores, computed once per run."""
+    run = run_for(spark, data_dir)
+    if model not in run.score_paths:
+        path = new_table_path(spark, f"{model}_scores")
+        write_table(_split_scores(spark, data_dir, model), path)
+        run.score_paths[model] = path
+    return spark.read.parquet(run.score_paths[model])
+
+
+def best_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted satisfaction of the test orders under the best model."""
+    return evaluation.confusion_matrix(_stored_scores(spark, data_dir, best_model(spark, data_dir).first()["model"]))
+
+
+def best_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class of the test orders under the best model."""
+    return evaluation.classification_report(_stored_scores(spark, data_dir, best_model(spark, data_dir).first()["model"]))
+
+
+def fitted_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve of each fitted classifier on the test orders.
+
+    Writes the best model's confusion matrix and per-class report as tables
+    of those names under ``fitted_models`` in the application's folder.
+    """
+    for name, report in (("confusion_matrix", best_model_confusion_matrix), ("classification_report", best_model_report)):
+        write_table(report(spark, data_dir).coalesce(1), table_path(spark, "fitted_models", name))
+    curves = [
+        evaluation.roc_points(_stored_scores(spark, data_dir, m)).select(F.lit(m).alias("model"), "*") for m in classifiers.MODELS
+    ]
+    return curves[0].unionByName(curves[1]).unionByName(curves[2])
+
+
 def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train against test accuracy of the best model."""
     best = best_model(spark, data_dir).first()

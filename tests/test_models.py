@@ -11,6 +11,7 @@ from orderlens.operators.features import Z_FEATURES, assign_folds, random_split,
 from orderlens.operators.knn import approx_knn_vote, knn_vote
 from orderlens.operators.regression import fit_score_regression
 from orderlens.operators.segments import kmeans_segments, sampled_silhouette, silhouette
+from orderlens.plans import modeling
 
 
 def _points(spark, n=400, seed=7, dup_every=9):
@@ -196,3 +197,21 @@ def test_self_join_knn_equals_general_search(spark, with_folds):
     a = {r.order_id: r.probability for r in knn_vote_self(df, Z_FEATURES, k=15, fold=fold, block_rows=64).collect()}
     b = {r.order_id: r.probability for r in knn_vote(df, df, Z_FEATURES, k=15, fold=fold, block_rows=64).collect()}
     assert a == b
+
+
+def test_roc_curves_and_reports_of_fitted_models(spark, sf_medium):
+    rows = modeling.fitted_model_evaluation(spark, sf_medium).collect()
+    expected = {r["model"]: r for r in modeling.classifier_comparison(spark, sf_medium).collect()}
+    sizes = set()
+    for model, compared in expected.items():
+        curve = sorted((r for r in rows if r["model"] == model), key=lambda r: -r["threshold"])
+        assert (curve[0]["threshold"], curve[0]["n_true_pos"], curve[0]["n_false_pos"]) == (float("inf"), 0, 0)
+        area = sum((b["fpr"] - a["fpr"]) * (a["tpr"] + b["tpr"]) / 2 for a, b in zip(curve, curve[1:], strict=False))
+        assert abs(area - compared["auc"]) < 1e-9
+        sizes.add((curve[-1]["n_true_pos"], curve[-1]["n_false_pos"]))
+    assert len(sizes) == 1
+    best = expected[modeling.best_model(spark, sf_medium).first()["model"]]
+    cells = {(r["actual"], r["predicted"]): r["n"] for r in modeling.best_model_confusion_matrix(spark, sf_medium).collect()}
+    assert abs((cells[1, 1] + cells[0, 0]) / sum(cells.values()) - best["accuracy"]) < 1e-12
+    report = {r["name"]: r for r in modeling.best_model_report(spark, sf_medium).collect()}
+    assert abs(report["1"]["f1"] - best["f1"]) < 1e-12
