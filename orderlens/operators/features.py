@@ -81,9 +81,9 @@ def _split_by_rank(df: DataFrame, class_col: str, quotas: dict, seed: int, key:
     ranked = rank_within(
         df.withColumn("_h", h), [class_col], F.substring("_h", 1, BUCKET_DIGITS), [F.col("_h"), F.col(key)], "_r"
     )
-    quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
+    quota = F.coalesce(*[F.when(F.col(class_col) == c, q) for c, q in quotas.items()], F.lit(0))
     return ranked.withColumn(
-        "split", F.when(F.col("_r") <= quota[F.col(class_col)], "test").otherwise("train")
+        "split", F.when(F.col("_r") <= quota, "test").otherwise("train")
     ).drop("_h", "_r")
 
 
@@ -109,13 +109,12 @@ def assign_folds(df: DataFrame, label: str = "is_satisfied", k: int = 5, key: st
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     ranked = rank_within(df, [label], F.substring(F.col(key).cast("string"), 1, BUCKET_DIGITS), [F.col(key)], "_r")
     r0 = F.col("_r") - 1
-    fold = None
+    fold = F.lit(None)
     for c, n_c in counts.items():
         base, extra = divmod(n_c, k)
         long_rows = extra * (base + 1)
         f = F.when(r0 < long_rows, F.floor(r0 / (base + 1)))
         if base > 0:
             f = f.otherwise(F.lit(extra) + F.floor((r0 - long_rows) / base))
-        expr = F.when(F.col(label) == c, f)
-        fold = expr if fold is None else F.coalesce(fold, expr)
+        fold = F.coalesce(fold, F.when(F.col(label) == c, f))
     return ranked.withColumn("fold", fold.cast("int")).drop("_r")

@@ -14,20 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.config import new_table_path, write_table
 from orderlens.operators.fact import order_fact_from_tables
-from orderlens.sources.raw import TABLE_NAMES, RawTables, load_tables
+from orderlens.sources.raw import TABLE_NAMES, RawTables, file_state, load_tables
 
 
-def _fingerprint(data_dir: str) -> tuple:
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
     """Sizes and modification times of the input files, to notice changed inputs."""
-    out = []
-    for name in TABLE_NAMES:
-        p = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(p)
-            out.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            out.append((name, None, None))
-    return tuple(out)
+    return tuple(file_state(spark, os.path.join(data_dir, f"{name}.{fmt}")) for name in TABLE_NAMES for fmt in ("parquet", "csv"))
 
 
 @dataclass
@@ -87,7 +79,7 @@ _RUNS: dict[tuple[str, str], Run] = {}
 def run_for(spark: SparkSession, data_dir: str) -> Run:
     """The run of this application over ``data_dir``; rebuilt when the inputs change."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    fp = _fingerprint(data_dir)
+    fp = _fingerprint(spark, data_dir)
     run = _RUNS.get(key)
     if run is None or run.fingerprint != fp:
         run = Run(spark, data_dir, load_tables(spark, data_dir), fingerprint=fp)

@@ -72,17 +72,18 @@ def bind_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns by name and cast each to its declared type.
 
     ``try_cast`` turns a value that does not fit the type into NULL instead of
-    failing the job, which matters for text sources.
+    failing the job, which matters for text sources. A missing column is an
+    error.
     """
-    present = set(df.columns)
-    cols = []
-    for f in schema.fields:
-        if f.name in present:
-            c = F.col(f.name)
-            cols.append((c if df.schema[f.name].dataType == f.dataType else c.try_cast(f.dataType)).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    return df.select(
+        *[
+            (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -153,12 +154,30 @@ class RawTables:
         return self.tables["state_regions"]
 
 
-def load_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> RawTables:
-    """Load the eight tables from ``data_dir`` (``<name>.parquet`` or ``<name>.csv``)."""
+def file_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Bytes, files and modification time of a file or folder in any store that Spark reads; None if absent."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(location):
+        return None
+    content = store.getContentSummary(location)
+    return content.getLength(), content.getFileCount(), store.getFileStatus(location).getModificationTime()
+
+
+def load_tables(spark: SparkSession, data_dir: str, fmt: str | None = None) -> RawTables:
+    """Load the eight tables from ``data_dir`` (``<name>.parquet`` or ``<name>.csv``).
+
+    Without ``fmt``, a folder that has CSV files and no Parquet ones is read
+    as CSV. Only review comments may hold line breaks there, so the files of
+    all other tables stay splittable.
+    """
+    if fmt is None:
+        found = [f for f in ("parquet", "csv") if file_state(spark, os.path.join(data_dir, f"{TABLE_NAMES[0]}.{f}"))]
+        fmt = found[0] if found else "parquet"
     out = {}
     for name in TABLE_NAMES:
         path = os.path.join(data_dir, f"{name}.{fmt}")
-        out[name] = read_table(spark, path, name) if fmt == "parquet" else csv_scan(spark, path, name)
+        out[name] = read_table(spark, path, name) if fmt == "parquet" else csv_scan(spark, path, name, name == "order_reviews")
     return RawTables(out)
 
 

@@ -4,6 +4,10 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from orderlens.plans import descriptive, modeling, segmentation
 from orderlens.sources.raw import TABLE_NAMES, csv_scan, load_tables, read_table, table_shapes
 from tests.conftest import data_root
 
@@ -57,3 +61,31 @@ def test_shapes_count_every_row(spark):
 
     for t in TABLE_NAMES:
         assert shapes[t][0] == pq.ParquetFile(os.path.join(d, f"{t}.parquet")).metadata.num_rows
+
+
+def test_jobs_start_from_csv_and_notice_changed_inputs(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="export-")
+    tables = load_tables(spark, sf_small)
+    for name in TABLE_NAMES:
+        table = tables[name]
+        if name == "order_reviews":  # line breaks, commas and quotes put in for the test
+            table = table.withColumn("review_comment_message", F.concat(F.lit('a "b",\nc '), "review_comment_message"))
+        as_stored = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        table.write.options(**as_stored).csv(f"{folder}/{name}.csv")
+    assert load_tables(spark, folder).reviews.count() == tables.reviews.count()
+    expected = sorted(descriptive.score_by_lateness(spark, sf_small).collect())
+    assert sorted(descriptive.score_by_lateness(spark, folder).collect()) == expected
+    tables.orders.limit(0).write.mode("append").option("header", True).csv(f"{folder}/shop_orders.csv")
+    tables.orders.limit(0).write.parquet(f"{folder}/shop_orders.parquet")
+    for name in TABLE_NAMES[1:]:
+        tables[name].write.parquet(f"{folder}/{name}.parquet")
+    assert sum(r["n_orders"] for r in descriptive.score_by_lateness(spark, folder).collect()) == 0
+    for job in (modeling.standardize_features, modeling.stratified_split, modeling.random_split, segmentation.kmeans_segments):
+        assert job(spark, folder).count() == 0
+
+
+def test_a_missing_column_is_named(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="pq-"), "state_regions.parquet")
+    spark.createDataFrame([("SP",)], "customer_state string").write.parquet(path)
+    with pytest.raises(ValueError, match="region"):
+        read_table(spark, path, "state_regions")
