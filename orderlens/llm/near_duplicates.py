@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from orderlens.config import bounded_broadcast, new_table_path
@@ -18,8 +20,8 @@ SIMILARITY = 0.8
 # Two texts of similarity 0.8 meet in at least one of 24 bands of 5 values with probability 0.9999.
 BANDS, BAND_VALUES = 24, 5
 _SALTS = 16
-# Nodes of a bucket that are compared with one another at a time.
-_PART = 500
+# What one task compares at a time: nodes of a bucket by sketch; texts of a candidate group, and their shingles.
+_SKETCHES, _TEXTS, _SHINGLES = 2000, 500, 1_000_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
@@ -169,10 +171,12 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
     nodes = _stored(nodes, "text_nodes")
 
-    pairs = _stored(_promising_pairs(nodes, similarity), "candidate_pairs")
-    links = _stored(_verified(pairs, nodes, rows, similarity), "verified_links")
-    roots = connected_groups(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    # Four standard errors below the limit, as an estimate has that of a share of all signature values.
+    least = similarity - 4 * (similarity * (1 - similarity) / (BANDS * BAND_VALUES)) ** 0.5
+    candidates = connected_groups(_stored(_promising_links(nodes, least), "candidate_links"))
+    verified = _stored(_verified(candidates, nodes, rows, similarity, least), "verified_links")
+    roots = connected_groups(verified.select(F.col("node").alias("a"), F.explode("others").alias("b")))
+    degree = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     placed = nodes.select("node", "k", "copies").join(roots, "node", "left").join(degree, "node", "left")
     linked = placed.where("root is not null")
     group = linked.groupBy("root").agg(F.min("k").alias("group_id"))
@@ -186,107 +190,155 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
 
 
-def likely_links(sketches: np.ndarray, least: float) -> np.ndarray:
-    """Pairs of rows to compare exactly: each row's three nearest by estimate, and a tree that
-    connects all rows whose estimates reach ``least``.
+def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many places each row of ``a`` equals each row of ``b``."""
+    if len(a) * len(b) < 1000:
+        return (a[:, None] == b[None]).sum(axis=2, dtype=np.uint8)
+    total = np.zeros((len(a), len(b)), np.uint8)
+    for x, y in zip(a.T, np.ascontiguousarray(b.T), strict=True):
+        total += x[:, None] == y
+    return total
+
 
-    ``sketches`` holds one byte of each signature value. The result has two
-    columns and fewer than four rows per row of the input.
+def likely_pairs(sketches: np.ndarray, first: int, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with the rows that are as similar as ``least`` by estimate, every pair once.
+
+    ``sketches`` holds one byte of each signature value. The ``first`` rows
+    are paired with the rest, or all rows with one another if they are all.
     """
     n, size = sketches.shape
-    if n == 2:
-        return np.array([[0, 1]])
-    near = np.empty((n, n), np.float32)
-    for start in range(0, n, 32):
-        near[start : start + 32] = (sketches[start : start + 32, None] == sketches[None]).sum(axis=2, dtype=np.uint8) / size
-    np.fill_diagonal(near, -1)
-    best = np.argpartition(-near, min(3, n - 1), axis=1)[:, :3]
-    pairs = np.stack([np.repeat(np.arange(n), best.shape[1]), best.reshape(-1)], axis=1)
-    # The tree grows by the outside row that is nearest to any inside row.
-    inside, via = near[0].copy(), np.zeros(n, np.int64)
-    inside[0] = -2
-    tree = []
-    for _ in range(n - 1):
-        row = int(np.argmax(inside))
-        tree.append((via[row], row))
-        inside[row] = -2
-        closer = (near[row] > inside) & (inside > -2)
-        inside[closer], via[closer] = near[row][closer], row
-    pairs = np.concatenate([pairs, np.array(tree)])
-    pairs = pairs[near[pairs[:, 0], pairs[:, 1]] >= least]
-    return np.unique(np.sort(pairs, axis=1), axis=0)
-
-
-def _promising_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of nodes that share a band, few per node however many share it.
-
-    A bucket with more than ``_PART`` nodes is dealt to parts, differently in
-    each band, so that two parts' nodes meet in other bands.
+    start = first if first < n else 0
+    for block in range(0, first, 32):
+        rows = range(block, min(block + 32, first))
+        near = _agreement(sketches[rows.start : rows.stop], sketches[start:]) >= least * size
+        for i, row in zip(rows, near, strict=True):
+            others = np.flatnonzero(row[max(0, i + 1 - start) :]) + max(start, i + 1)
+            if len(others):
+                yield i, others
+
+
+def join_groups(groups: np.ndarray, i: int, others: np.ndarray) -> list[int]:
+    """Join the groups of ``others`` to that of row ``i``; one of them for each group that was apart."""
+    chosen = []
+    apart = others[groups[others] != groups[i]]
+    while len(apart):
+        chosen.append(int(apart[0]))
+        groups[groups == groups[apart[0]]] = groups[i]
+        apart = apart[groups[apart] != groups[i]]
+    return chosen
+
+
+class Multisets:
+    """Shingle multisets of several texts, to compare one with many."""
+
+    def __init__(self, texts: list[np.ndarray]):
+        self.sizes = np.array([len(t) for t in texts])
+        names, places = np.unique(np.concatenate(texts), return_inverse=True)
+        parts = np.split(places, np.cumsum(self.sizes)[:-1])
+        self.places, self.counts = zip(*(np.unique(p, return_counts=True) for p in parts), strict=True)
+        self.own = np.zeros(len(names), np.int64)
+
+    def similar(self, i: int, others: np.ndarray, similarity: float) -> np.ndarray:
+        """Those of ``others`` whose weighted Jaccard similarity with text ``i`` reaches the limit."""
+        n, m = self.sizes[i], self.sizes[others]
+        others = others[np.minimum(n, m) >= similarity * np.maximum(n, m)]
+        if not len(others):
+            return others
+        self.own[self.places[i]] = self.counts[i]
+        places, counts = [self.places[j] for j in others], [self.counts[j] for j in others]
+        starts = np.cumsum([0, *map(len, places[:-1])])
+        both = np.add.reduceat(np.minimum(self.own[np.concatenate(places)], np.concatenate(counts)), starts)
+        self.own[self.places[i]] = 0
+        return others[both / (n + self.sizes[others] - both) >= similarity]
+
+
+def _compared(rows: DataFrame, group: str, compare: Callable[[pa.Table, int], dict], schema: str) -> DataFrame:
+    """Apply ``compare`` to blocks that together hold every pair of a group's rows once.
+
+    The nodes of a group are dealt to ``parts`` parts. A block is one part or
+    two; ``compare`` gets its rows and how many of them are of the first part.
     """
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    spread = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    met = members.withColumn("salt", F.pmod(F.hash("node"), F.lit(_SALTS))).join(spread, ["bucket", "salt"])
-    part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / _PART))
-    met = met.select("bucket", part.alias("part"), "node").join(nodes.select("node", "sketch"), "node")
-    # Four standard errors below the limit, as an estimate has that of a share of all signature values.
-    least = similarity - 4 * (similarity * (1 - similarity) / (BANDS * BAND_VALUES)) ** 0.5
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    met = rows.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    blocks = met.withColumns({"x": F.least("part", "other"), "y": F.greatest("part", "other")}).drop("parts", "other")
+    types = {f.name: to_arrow_type(f.dataType) for f in StructType.fromDDL(schema)}
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: pa.Table | None = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([waiting, table]).combine_chunks() if waiting is not None else table
-            bucket, part = (table.column(c).to_numpy() for c in ("bucket", "part"))
-            edges = np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1
-            if len(edges):
-                yield chosen(table.slice(0, edges[-1]), [0, *edges.tolist()])
-            waiting = table.slice(edges[-1] if len(edges) else 0)
+            keys = list(zip(*(table.column(c).to_pylist() for c in (group, "x", "y")), strict=True))
+            edges = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1])]
+            yield from found(table, edges)
+            waiting = table.slice(edges[-1])
         if waiting is not None and len(waiting):
-            yield chosen(waiting, [0, len(waiting)])
+            yield from found(waiting, [0, len(waiting)])
 
-    def chosen(table: pa.Table, edges: list[int]) -> pa.RecordBatch:
-        """Pairs within each run of rows between two edges."""
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(table), -1)
-        found = [likely_links(sketches[x:y], least) + x for x, y in zip(edges, edges[1:], strict=False) if y - x > 1]
-        rows = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-        names = table.column("node").to_pylist()
-        ordered = [sorted((names[i], names[j])) for i, j in rows.tolist()]
-        return pa.RecordBatch.from_pydict({c: pa.array([p[i] for p in ordered], pa.binary()) for i, c in enumerate("ab")})
+    def found(table: pa.Table, edges: list[int]) -> Iterator[pa.RecordBatch]:
+        out: dict[str, list] = {c: [] for c in types}
+        part, x = (table.column(c).to_numpy() for c in ("part", "x"))
+        for start, end in zip(edges, edges[1:], strict=False):
+            first = int((part[start:end] == x[start]).sum())
+            if end - start > 1 and first:
+                for c, values in compare(table.slice(start, end - start), first).items():
+                    out[c] += values
+        yield pa.RecordBatch.from_pydict({c: pa.array(out[c], t) for c, t in types.items()})
 
-    dealt = met.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-    return dealt.mapInArrow(compare, "a binary, b binary").distinct()
+    return blocks.repartition(group, "x", "y").sortWithinPartitions(group, "x", "y", "part").mapInArrow(run, schema)
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose texts really are that similar."""
-    sizes = nodes.select("node", "n", "example")
-    close = (
-        pairs.join(sizes.select(F.col("node").alias("a"), F.col("n").alias("x")), "a")
-        .join(sizes.select(F.col("node").alias("b"), F.col("n").alias("y")), "b")
-        .where(F.least("x", "y") >= similarity * F.greatest("x", "y")).select("a", "b")
-    )
-    close = _stored(close, "close_pairs")
-    needed = close.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sizes, "node").select("node", "example.*")
-    needed = _stored(needed, "texts_to_compare")
-    texts = rows.join(bounded_broadcast(needed), (rows["h"] == needed["h"]) & rows["k"].eqNullSafe(needed["k"])).select("node", "t")
-    texts = _stored(texts.dropDuplicates(["node"]), "compared_texts")
-
-    def compare(batch: pa.RecordBatch) -> dict:
-        seen: dict[bytes, np.ndarray] = {}
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(table), -1)
 
-        def of(data: bytes) -> np.ndarray:
-            if data not in seen:
-                seen[data] = shingles(plain_words(data.decode("utf-8", "replace")))
-            return seen[data]
 
-        near = [overlap(of(x), of(y)) >= similarity for x, y in zip(texts_of(batch, "s"), texts_of(batch, "t"), strict=True)]
-        return {"a": batch.column("a").filter(pa.array(near)), "b": batch.column("b").filter(pa.array(near))}
+def _promising_links(nodes: DataFrame, least: float) -> DataFrame:
+    """Links that connect any two nodes that share a band and are as similar as ``least`` by estimate."""
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    spread = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    met = members.withColumn("salt", F.pmod(F.hash("node"), F.lit(_SALTS))).join(spread, ["bucket", "salt"])
+    met = met.select("bucket", F.ceil(F.col("n") / _SKETCHES).alias("parts"), "node").join(nodes.select("node", "sketch"), "node")
+
+    def compare(table: pa.Table, first: int) -> dict:
+        names, groups = table.column("node").to_pylist(), np.arange(len(table))
+        if len(names) == 2:
+            return {"a": names[:1], "b": names[1:]}
+        pairs = [(names[i], names[j]) for i, near in likely_pairs(_sketches(table), first, least) for j in join_groups(groups, i, near)]
+        return {"a": [a for a, _ in pairs], "b": [b for _, b in pairs]}
+
+    return _compared(met, "bucket", compare, "a binary, b binary").distinct()
+
+
+def _verified(candidates: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float, least: float) -> DataFrame:
+    """Exact links inside the candidate groups: a node's ``n_links`` in one block, and enough ``others``
+    among them to connect all that are linked."""
+    members = _stored(nodes.select("node", "n", "example", "sketch").join(candidates, "node"), "candidates")
+    parts = F.ceil(F.greatest(F.count("*") / _TEXTS, F.sum("n") / _SHINGLES))
+    large = bounded_broadcast(_stored(members.groupBy("root").agg(parts.alias("parts")).where("parts > 1"), "large_groups"))
+    needed = bounded_broadcast(members.select("node", "example.*"))
+    texts = rows.join(needed, (rows["h"] == needed["h"]) & rows["k"].eqNullSafe(needed["k"])).select("node", "t")
+    texts = _stored(texts.dropDuplicates(["node"]), "compared_texts")
 
-    with_texts = close.join(texts.select(F.col("node").alias("a"), F.col("t").alias("s")), "a").join(
-        texts.select(F.col("node").alias("b"), "t"), "b"
-    )
-    return map_batches(with_texts.select("a", "b", "s", "t"), compare, "a binary, b binary", 500)
+    def compare(table: pa.Table, first: int) -> dict:
+        names = table.column("node").to_pylist()
+        texts = [shingles(plain_words(t.decode("utf-8", "replace"))) for t in texts_of(table, "t")]
+        if len(texts) == 2:
+            near = overlap(*texts) >= similarity
+            return {"node": names, "n_links": [1, 1], "others": [names[1:], []]} if near else {}
+        sets, groups = Multisets(texts), np.arange(len(texts))
+        n_links, others = np.zeros(len(texts), np.int64), [[] for _ in texts]
+        for i, near in likely_pairs(_sketches(table), first, least):
+            near = sets.similar(i, near, similarity)
+            n_links[i] += len(near)
+            n_links[near] += 1
+            others[i] = [names[j] for j in join_groups(groups, i, near)]
+        linked = np.flatnonzero(n_links).tolist()
+        return {"node": [names[i] for i in linked], "n_links": n_links[linked].tolist(), "others": [others[i] for i in linked]}
+
+    with_texts = members.select("node", "root", "sketch").join(texts, "node").join(large, "root", "left")
+    with_texts = with_texts.withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+    return _compared(with_texts, "root", compare, "node binary, n_links long, others array<binary>")
 
 
 def first_of_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from orderlens.llm import near_duplicates
 from orderlens.llm.decontamination import find_benchmark_passages
 from orderlens.llm.near_duplicates import first_of_groups, group_near_duplicates, overlap, shingles, signatures
 from orderlens.llm.text import ascii_words, plain_words
@@ -73,6 +74,26 @@ def test_groups_equal_brute_force(spark):
     assert sorted(first) == sorted(i for i in root if root[i] == i)
 
 
+def test_every_link_of_a_large_group_is_found(spark, monkeypatch):
+    """Texts with a long passage in common, a few of which are near-duplicates, in blocks smaller than the group."""
+    common = words(7, 150, 4000)
+    texts = [[*common, *words(1000 + i, 30, 4000)] for i in range(150)]
+    for i in range(0, 30, 2):
+        texts[i + 1] = [*texts[i][:-6], *words(5000 + i, 6, 4000)]
+    texts += [[*texts[0][:k], "changed", *texts[0][k + 1 :]] for k in range(20, 40)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [shingles(plain_words(" ".join(t))) for t in texts]
+    near = {(i, j) for i in range(len(sets)) for j in range(len(sets)) if i != j and overlap(sets[i], sets[j]) >= 0.8}
+    root = list(range(len(sets)))
+    for _ in range(3):
+        for i, j in near:
+            root[i] = root[j] = min(root[i], root[j])
+    monkeypatch.setattr(near_duplicates, "_SKETCHES", 40)
+    monkeypatch.setattr(near_duplicates, "_TEXTS", 40)
+    got = {r["doc_id"]: (r["group_id"], r["n_links"]) for r in group_near_duplicates(docs).collect()}
+    assert got == {i: (root[i], sum(a == i for a, _ in near)) for i in range(len(sets))}
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert group_near_duplicates(docs).count() == 0
