@@ -70,7 +70,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(
         _table(spark, data_dir, "documents"), [F.col("doc_id")], tokenizer_path("byte_bpe_50k.json"), end_id=0, capacity=2048
     )
-    return pack_pieces(pieces, 2048)
+    return pack_pieces(pieces, 2048).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.config import new_table_path
+from orderlens.config import bounded_broadcast, new_table_path
 from orderlens.llm.text import extended, map_batches, texts_of
 from orderlens.llm.tokens import ID, text_encoder
 
@@ -21,15 +19,16 @@ MAX_ROUNDS = 6
 def token_pieces(
     docs: DataFrame, keep: list[Column], tokenizer: str, end_id: int, capacity: int, text: str = "text"
 ) -> DataFrame:
-    """The columns ``keep`` once per piece: ``piece`` from 0, ``start``, ``length`` and ``ids_crc32``.
+    """The columns ``keep`` once per piece: ``piece`` from 0, ``start``, ``length`` and ``ids``.
 
     A document is its ids and ``end_id``. One longer than ``capacity`` is cut
-    into pieces of that length, of which the first may be shorter.
+    into pieces of that length, of which the first may be shorter. ``ids``
+    holds a piece's token ids as little-endian 32-bit integers.
     """
 
     def cut(batch: pa.RecordBatch) -> dict:
         encoder, end = text_encoder(tokenizer), np.array([end_id], ID).tobytes()
-        rows, pieces, starts, lengths, sums = [], [], [], [], []
+        rows, pieces, starts, lengths, parts = [], [], [], [], []
         for row, data in enumerate(texts_of(batch, "_text")):
             ids = encoder.encode(data) + end
             total = len(ids) // ID.itemsize
@@ -39,12 +38,12 @@ def token_pieces(
                 pieces.append(piece)
                 starts.append(a)
                 lengths.append(b - a)
-                sums.append(zlib.crc32(ids[a * ID.itemsize : b * ID.itemsize]))
+                parts.append(ids[a * ID.itemsize : b * ID.itemsize])
         kept = {c: batch.column(c).take(pa.array(rows, pa.int64())) for c in batch.schema.names if c != "_text"}
-        return {**kept, "piece": pieces, "start": starts, "length": lengths, "ids_crc32": sums}
+        return {**kept, "piece": pieces, "start": starts, "length": lengths, "ids": parts}
 
     rows = docs.select(*keep, F.col(text).alias("_text"))
-    return map_batches(rows, cut, extended(rows, "piece int, start long, length long, ids_crc32 long"))
+    return map_batches(rows, cut, extended(rows, "piece int, start long, length long, ids binary"))
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -122,6 +121,8 @@ def _pack_groups(pieces: DataFrame, n_pieces: int, round_: int, capacity: int) -
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Place every piece: adds its ``sequence_id`` and its ``offset`` in that sequence.
 
+    A sequence is the ``ids`` of its pieces in the order of their offsets.
+
     Groups of pieces are packed best-fit decreasing. A group that needs no
     more bins than its lower bound is certified. The others give up the
     pieces of their part-filled bins, which are dealt to new groups and
@@ -135,10 +136,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    pieces = stored(pieces, "token_pieces")
+    # Only keys and lengths are packed; the ids join them at the end.
+    pieces = stored(pieces.withColumn("_piece_key", F.monotonically_increasing_id()), "token_pieces")
     whole = pieces.where(F.col("length") == capacity)
-    done = [whole.withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})]
-    rest = pieces.where(F.col("length") < capacity)
+    whole = whole.withColumns({"sequence_id": -1 - F.col("_piece_key"), "offset": F.lit(0).cast("long")}).drop("_piece_key")
+    shorter = pieces.where(F.col("length") < capacity)
+    rest = shorter.select(F.col("_piece_key").alias("key"), "length")
+    done: list[DataFrame] = []
     loose: DataFrame | None = None  # the latest packing of the pieces that may still move, in n_bins bins
     n_rest, n_bins = rest.count(), None
     for round_ in range(MAX_ROUNDS):
@@ -154,7 +158,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         rest, n_rest = loose.drop("sequence_id", "offset"), loose.count()
     if loose is not None:
         done.append(loose)
-    result = done[0]
+    if not done:
+        return whole
+    placed = done[0]
     for part in done[1:]:
-        result = result.unionByName(part)
-    return result
+        placed = placed.unionByName(part)
+    placed = bounded_broadcast(placed.select(F.col("key").alias("_piece_key"), "sequence_id", "offset"))
+    return whole.unionByName(shorter.join(placed, "_piece_key").drop("_piece_key"))

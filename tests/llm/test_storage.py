@@ -68,11 +68,12 @@ def test_packing_places_every_piece_once(spark):
     for r in rows:
         by_doc[r["doc_id"]].append(r)
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
+        assert len(r["ids"]) == 4 * r["length"]
     for doc, pieces in by_doc.items():
         pieces.sort(key=lambda r: r["piece"])
         assert [p["piece"] for p in pieces] == list(range(len(pieces)))
         assert all(p["length"] == 64 for p in pieces[1:]) and sum(p["length"] for p in pieces) == len(ids[doc])
-        assert all(zlib.crc32(ids[doc][p["start"] : p["start"] + p["length"]]) == p["ids_crc32"] for p in pieces)
+        assert all(ids[doc][p["start"] : p["start"] + p["length"]].tobytes() == p["ids"] for p in pieces)
     for places in sequences.values():
         at = 0
         for offset, length in sorted(places):
