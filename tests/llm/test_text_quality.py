@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from orderlens.llm.language import fit_language_model, identify_language
-from orderlens.llm.line_quality import judge_documents, remove_shared_lines
+from orderlens.llm.line_quality import judge_documents, remove_shared_lines, shared_lines
 from orderlens.llm.toxicity import fit_toxicity_model, score_toxicity, top_segments
 
 DOC = "doc_id long, text string, lang string, source string"
@@ -55,6 +55,16 @@ def test_shared_lines_deplete_documents_but_copies_do_not(spark):
     assert clean[100] == rows[40][1]
 
 
+def test_every_occurrence_of_a_shared_line_counts_as_it_stands(spark):
+    own = [prose(i, 12) + "\n" + prose(900 + i, 12) for i in range(30)]
+    line = "call 5550123456789 or 5550987654321 now"  # invented numbers
+    texts = ["\n".join([line, a.split("\n")[0], *[line] * 8, a.split("\n")[1], line]) for a in own]
+    docs = spark.createDataFrame([(i, t, "en", "h") for i, t in enumerate([*texts, texts[0]])], DOC)
+    left = [r["left"] for r in shared_lines(docs, "source", "text").collect()]
+    assert len(left) == 30
+    assert all(abs(x - len(own[0]) / len(texts[0])) < 1e-9 for x in left)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOC)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
