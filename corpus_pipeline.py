@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import new_table_path
 from orderlens.llm.decontamination import find_benchmark_passages
-from orderlens.llm.line_quality import judge_documents
+from orderlens.llm.line_quality import clean_documents
 from orderlens.llm.near_duplicates import first_of_groups
 from orderlens.llm.packing import pack_pieces, token_pieces
 from orderlens.llm.tokens import tokenizer_path
@@ -22,8 +22,8 @@ def _whole_row(docs: DataFrame) -> list[Column]:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or made of lines that many others share."""
-    return judge_documents(docs, _whole_row(docs)).where("kept").select("row.*")
+    """Drop documents that are short, repetitive or made of lines that many others share, and such lines from the rest."""
+    return clean_documents(docs)
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def _left_join(rows: DataFrame, texts: DataFrame) -> DataFrame:
 
 def judge_documents(
     docs: DataFrame, keep: list[Column], host: str = "source", text: str = "text", min_words: int = MIN_WORDS,
-    max_texts: int = MAX_TEXTS, min_left: float = MIN_LEFT,
+    max_texts: int = MAX_TEXTS, min_left: float = MIN_LEFT, lines: DataFrame | None = None,
 ) -> DataFrame:
     """The columns ``keep`` with every document's counts and verdict.
 
@@ -138,11 +138,12 @@ def judge_documents(
     false for those, and for documents that keep less than ``min_left`` of
     their characters without the lines that more than ``max_texts`` texts of
     their host share. Null and empty texts fail; rows without a host form one
-    host; equal rows get equal verdicts.
+    host; equal rows get equal verdicts. ``lines`` is the result of
+    ``shared_lines`` if it is known already.
     """
     named = docs.select(*keep, F.col(host).alias("_host"), F.col(text).alias("_text"))
     counted = with_repetition(named, "_text").withColumn("_text_key", text_key(F.col("_host"), F.col("_text"))).drop("_text", "_host")
-    lines = shared_lines(docs, host, text, max_texts)
+    lines = shared_lines(docs, host, text, max_texts) if lines is None else lines
     depleted = _stored(lines.where(F.col("left") < min_left).select("_text_key", F.lit(True).alias("_depleted")), "depleted_texts")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = _left_join(counted, depleted).withColumn("base_failed", failed)
@@ -152,13 +153,33 @@ def judge_documents(
     return judged.withColumn("kept", kept).drop("_text_key", "_depleted")
 
 
+def clean_documents(docs: DataFrame, host: str = "source", text: str = "text", size: str = "n_chars") -> DataFrame:
+    """The documents that ``judge_documents`` keeps, without the lines that many texts of their host share.
+
+    The column ``size``, if there is one, becomes the length of the remaining text.
+    """
+    lines = _stored(shared_lines(docs, host, text), "shared_lines")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")  # as one, so that no name clashes
+    kept = judge_documents(docs, [row], host, text, lines=lines).where("kept").select("row.*")
+    clean = F.col("clean_text")
+    new = {text: clean, size: F.length(clean)}
+    return remove_shared_lines(kept, [row], host, text, lines=lines).select(
+        *[new.get(f.name, F.col(f"row.`{f.name}`")).cast(f.dataType).alias(f.name) for f in docs.schema]
+    )
+
+
 def remove_shared_lines(
-    docs: DataFrame, keep: list[Column], host: str = "source", text: str = "text", max_texts: int = MAX_TEXTS
+    docs: DataFrame, keep: list[Column], host: str = "source", text: str = "text", max_texts: int = MAX_TEXTS,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
-    """The columns ``keep`` with ``clean_text``: the text without the lines that many texts of its host share."""
+    """The columns ``keep`` with ``clean_text``: the text without the lines that many texts of its host share.
+
+    ``lines`` is the result of ``shared_lines`` if it is known already.
+    """
     named = docs.select(*keep, F.col(host).alias("_host"), F.col(text).alias("_text"))
+    lines = _stored(shared_lines(docs, host, text, max_texts), "shared_lines") if lines is None else lines
     keyed = named.withColumn("_text_key", text_key(F.col("_host"), F.col("_text")))
-    joined = _left_join(keyed, _stored(shared_lines(docs, host, text, max_texts).select("_text_key", "removed"), "shared_lines"))
+    joined = _left_join(keyed, lines.select("_text_key", "removed"))
     # The lines as they stand, beside the hashes of their normal forms.
     stands = F.transform(F.split("_text", "\n"), lambda line: F.struct(line.alias("line"), F.xxhash64("_host", _normal(line)).alias("key")))
     left = F.filter(stands, lambda x: ~F.array_contains("removed", x["key"]))

@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_good_documents
 from orderlens.llm.language import fit_language_model, identify_language
 from orderlens.llm.line_quality import judge_documents, remove_shared_lines, shared_lines
 from orderlens.llm.toxicity import fit_toxicity_model, score_toxicity, top_segments
@@ -55,6 +56,15 @@ def test_shared_lines_deplete_documents_but_copies_do_not(spark):
     assert clean[100] == rows[40][1]
 
 
+def test_kept_documents_go_on_without_shared_lines(spark):
+    own = [prose(i, 60) for i in range(30)]
+    rows = [(i, f"Share this page\n{t}\nshare this page ", "en", "h", 0) for i, t in enumerate(own)] + [(99, "too short", "en", "h", 9)]
+    docs = spark.createDataFrame(rows, DOC + ", n_chars long")
+    got = keep_good_documents(spark, docs, "")
+    assert got.schema == docs.schema
+    assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in got.collect()} == {i: (t, len(t)) for i, t in enumerate(own)}
+
+
 def test_every_occurrence_of_a_shared_line_counts_as_it_stands(spark):
     own = [prose(i, 12) + "\n" + prose(900 + i, 12) for i in range(30)]
     line = "call 5550123456789 or 5550987654321 now"  # invented numbers
