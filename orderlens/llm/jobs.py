@@ -9,14 +9,17 @@ from orderlens.config import new_table_path
 from orderlens.llm.context_mixing import score_texts
 from orderlens.llm.decontamination import find_benchmark_passages, items_digest
 from orderlens.llm.language import fit_language_model, identify_language
+from orderlens.llm.lexical_search import search_documents
 from orderlens.llm.line_quality import judge_documents
 from orderlens.llm.main_text import extract_main_text
 from orderlens.llm.near_duplicates import group_near_duplicates
+from orderlens.llm.nearest_vectors import nearest_vectors
 from orderlens.llm.packing import pack_pieces, token_pieces
 from orderlens.llm.text import fold
 from orderlens.llm.token_files import read_token_files, write_token_files
 from orderlens.llm.tokens import tokenizer_path
 from orderlens.llm.toxicity import fit_toxicity_model, score_toxicity
+from orderlens.llm.vector_codes import codebooks_digest, encode_vectors, with_label_error
 from orderlens.llm.warc import read_warc, write_warc
 
 
@@ -101,3 +104,24 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(True))
     return score_texts(docs, docs.where(~held_out), [F.col("doc_id"), held_out.alias("held_out")])
+
+
+def document_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    found = search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with what the compression loses by vector and by label."""
+    encoded, books = encode_vectors(_table(spark, data_dir, "embeddings"))
+    return with_label_error(encoded).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codebooks_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding the 20 others with the largest inner product."""
+    found = nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
