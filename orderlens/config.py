@@ -66,6 +66,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def evenly_partitioned(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Deal rows evenly to partitions of at most ``rows``, at least one for each task slot; for repeated passes."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows)))
+
+
 def write_table(df: DataFrame, path: str, key: str | None = None, n_files: int | None = None) -> None:
     """Write ``df`` as parquet; rows are clustered by ``key`` when given."""
     out = df

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.classifiers import fit_logistic
 from orderlens.operators.features import Z_FEATURES, assign_folds, random_split, stratified_split, stratum_quotas
-from orderlens.operators.knn import approx_knn_vote, knn_vote
+from orderlens.operators import segments
+from orderlens.operators.evaluation import roc_auc
+from orderlens.operators.knn import Cells, approx_knn_vote, knn_vote, squared_distances
 from orderlens.operators.regression import fit_score_regression
 from orderlens.operators.segments import kmeans_segments, sampled_silhouette, silhouette
 from orderlens.plans import modeling
@@ -51,7 +53,7 @@ def _brute_knn(train_x, train_y, train_ids, query_x, k):
     tx, ty = train_x[order], train_y[order]
     out = []
     for q in query_x:
-        d2 = np.round(((tx - q) ** 2).sum(axis=1), 9)
+        d2 = squared_distances(q[None], tx)[0]
         idx = np.argsort(d2, kind="stable")[:k]
         out.append(ty[idx].mean())
     return np.array(out)
@@ -186,17 +188,64 @@ def test_kmeans_with_one_point_shared_by_most_persons(spark):
     assert kmeans_segments(df.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("with_folds", [False, True])
-def test_self_join_knn_equals_general_search(spark, with_folds):
-    from orderlens.operators.knn import knn_vote_self
+def test_knn_skips_rows_of_the_same_fold(spark):
+    df, x, y = _points(spark, n=300)
+    rows = df.withColumn("fold", (F.conv(F.substring("order_id", 29, 4), 16, 10) % 5).cast("int"))
+    got = {r.order_id: r.probability for r in knn_vote(rows, rows, Z_FEATURES, fold="fold", block_rows=64, rows_per_cell=20).collect()}
+    ids, fold = np.array([f"{i:032x}" for i in range(len(x))]), np.arange(len(x)) % 5
+    for f in range(5):
+        exp = _brute_knn(x[fold != f], y[fold != f], ids[fold != f], x[fold == f], 15)
+        assert np.allclose([got[i] for i in ids[fold == f]], exp)
 
-    df, _, _ = _points(spark, n=300)
-    if with_folds:
-        df = df.withColumn("fold", (F.abs(F.hash("order_id")) % 5).cast("int"))
-    fold = "fold" if with_folds else None
-    a = {r.order_id: r.probability for r in knn_vote_self(df, Z_FEATURES, k=15, fold=fold, block_rows=64).collect()}
-    b = {r.order_id: r.probability for r in knn_vote(df, df, Z_FEATURES, k=15, fold=fold, block_rows=64).collect()}
-    assert a == b
+
+def test_knn_with_most_rows_at_one_point(spark):
+    df, x, y = _points(spark, n=2000, dup_every=2)
+    ids = np.array([f"{i:032x}" for i in range(len(x))])
+    got = {r.order_id: r.probability for r in knn_vote(df, df, Z_FEATURES, block_rows=100).collect()}
+    assert np.allclose([got[i] for i in ids], _brute_knn(x, y, ids, x, 15))
+
+
+def test_distance_bounds_rule_out_most_cells_and_no_neighbour():
+    rng = np.random.default_rng(5)
+    rows, queries = rng.normal(size=(40_000, 3)), rng.normal(size=(300, 3))
+    centers = rows[:200]
+    cell = squared_distances(rows, centers).argmin(axis=1)
+    away = np.sqrt(((rows - centers[cell]) ** 2).sum(axis=1))
+    radius = np.array([away[cell == c].max() for c in range(len(centers))])
+    d2 = squared_distances(queries, rows)
+    nearest = d2.argsort(axis=1)[:, :15]
+    within = np.sqrt(d2[np.arange(len(queries)), nearest[:, -1]])
+    visited = Cells(centers, radius, np.bincount(cell)).may_hold(queries, within)
+    assert np.take_along_axis(visited, cell[nearest], axis=1).all()
+    assert visited.mean() < 0.05
+
+
+def test_approximate_votes_stay_within_their_bounds(spark, sf_medium):
+    exact, approx = modeling.knn_classifier(spark, sf_medium).cache(), modeling.approx_knn_classifier(spark, sf_medium).cache()
+    a, b = {r.order_id: r for r in exact.collect()}, {r.order_id: r for r in approx.collect()}
+    assert a.keys() == b.keys() and np.mean([a[i].prediction == b[i].prediction for i in a]) >= 0.95
+    right = [np.mean([r.prediction == r.label for r in scores.values()]) for scores in (a, b)]
+    area = [roc_auc(scores).first()["auc"] for scores in (exact, approx)]
+    assert abs(right[0] - right[1]) <= 0.01 and abs(area[0] - area[1]) <= 0.01
+
+
+def test_silhouette_of_many_persons_at_few_points(spark):
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 3, size=(500, 3)).astype(float)
+    seg = rng.integers(0, 3, size=500)
+    rows = [(f"p{i}", int(seg[i]), *map(float, x[i])) for i in range(500)]
+    df = spark.createDataFrame(rows, "customer_unique_id string, segment int, z_recency double, z_frequency double, z_monetary double")
+    got = silhouette(df, "segment", block_rows=16).first()
+    assert got.n_persons == 500 and math.isclose(got.silhouette, _brute_silhouette(x, seg), abs_tol=1e-9)
+
+
+def test_emptied_cluster_moves_to_the_farthest_point(spark, monkeypatch):
+    df, x, _ = _rfm_points(spark)
+    points = segments.merged_points(df).withColumn("_point", F.xxhash64(*segments.Z_RFM))
+    lost = np.array([[0.0, 0, 0], [4, 0, 0], [0, 4, 0], [90, 90, 90]])
+    monkeypatch.setattr(segments, "seed_centers", lambda *_: [lost])
+    centers = segments.multi_start_kmeans(points, segments.Z_RFM, 4, 1, 42, 100)
+    assert np.bincount(((x[:, None] - centers[None]) ** 2).sum(axis=2).argmin(axis=1), minlength=4).min() > 0
 
 
 def test_roc_curves_and_reports_of_fitted_models(spark, sf_medium):
