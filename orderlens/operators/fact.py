@@ -10,9 +10,10 @@ Build steps:
    category and map the buyer's state to a region;
 5. derive delivery time, delay and the 0/1 flags, then drop unusable rows.
 
-Joins on ``order_id`` reuse the hash partitioning of the rollups. The product
-join may meet one very popular product; adaptive execution splits that skewed
-partition at run time. Small lookups are broadcast only after a row-count
+The buyer joins the orders and the category joins the item totals while rows
+are narrow; the joins on ``order_id`` come last. The product join may meet one
+very popular product; adaptive execution splits that skewed partition at run
+time. Small lookups are broadcast only after a row-count
 check.
 """
 
@@ -111,23 +112,20 @@ def integrate(
     state_regions: DataFrame,
 ) -> DataFrame:
     """All joins of the fact, before its row drops (the 'integrated' stage)."""
-    core = (
-        delivered.join(review_rollup(reviews), "order_id")
-        .join(item_rollup(items), "order_id")
-        .join(payment_rollup(payments), "order_id")
-        .join(buyers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
-    )
+    buyer = buyers.select("customer_id", "customer_unique_id", "customer_state")
+    bought = map_region(delivered.join(buyer, "customer_id"), state_regions)
     # An order without a product cannot match a category. Its join key becomes its own
     # order id with a flag no category row carries, so NULL keys spread over all
     # reducers instead of piling up in one, in a single pass.
     cats = product_categories(products, category_names).select(
         F.col("product_id").alias("_pkey"), F.lit(False).alias("_nokey"), "category"
     )
-    keyed = core.withColumn("_pkey", F.coalesce("product_id", "order_id")).withColumn(
-        "_nokey", F.col("product_id").isNull()
+    keyed = item_rollup(items).withColumns(
+        {"_pkey": F.coalesce("product_id", "order_id"), "_nokey": F.col("product_id").isNull()}
     )
-    joined = keyed.join(cats, ["_pkey", "_nokey"], "left").drop("_pkey", "_nokey")
-    return map_region(joined, state_regions)
+    sold = keyed.join(cats, ["_pkey", "_nokey"], "left").drop("_pkey", "_nokey")
+    # Rows are narrow until here; the joins by order come last and keep their partitioning for the stored fact.
+    return bought.join(sold, "order_id").join(review_rollup(reviews), "order_id").join(payment_rollup(payments), "order_id")
 
 
 def derive_features(integrated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Incremental jobs over append-only order inputs (Structured Streaming).
+"""Jobs that keep results current while order rows keep arriving.
 
-Order, review, item and payment rows may arrive in any order and late; the
-per-order state keeps the mergeable partial aggregates of every order, so a
-late review or item updates its order, and results always equal the batch
-jobs over everything received so far.
+Order, review, item and payment rows may arrive in any order and late. The
+orders they touch are derived anew by the code of the batch jobs, so results
+always equal those over everything received so far.
 """
