@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layout: 'YYYY-MM-DD', optionally followed by a space or 'T' and
-# 'HH:MM' or 'HH:MM:SS' with an optional fraction of a second.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+# 'HH:MM' or 'HH:MM:SS' with an optional fraction of a second; white space around it.
+TIMESTAMP_TEXT = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\s*$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -30,7 +30,7 @@ def parse_timestamp(text: Column | str) -> Column:
     layouts (for example 'DD/MM/YYYY HH:MM') and the cast rejects impossible
     dates and times, without failing the job.
     """
-    t = strip(F.col(text) if isinstance(text, str) else text)
+    t = F.col(text) if isinstance(text, str) else text
     return F.when(t.rlike(TIMESTAMP_TEXT), t.try_cast("timestamp_ntz"))
 
 
@@ -46,6 +46,7 @@ def wall_clock_micros(ts: Column | str) -> Column:
 
 def floor_days_between(start: Column | str, end: Column | str) -> Column:
     """Whole days of 24 hours from ``start`` to ``end``, floored (one hour early is -1)."""
-    diff = wall_clock_micros(end) - wall_clock_micros(start)
-    q = diff.cast("decimal(20,0)") / F.lit(MICROS_PER_DAY)
-    return F.floor(q).cast("bigint")
+    a, b = (F.col(t) if isinstance(t, str) else t for t in (start, end))
+    dates = F.date_diff(b.cast("date"), a.cast("date"))
+    # The last day of the calendar difference counts once its time of day is reached.
+    return (dates - F.when(a + F.make_dt_interval(dates) > b, 1).otherwise(0)).cast("bigint")
