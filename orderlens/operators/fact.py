@@ -167,6 +167,17 @@ def order_fact_from_tables(tables) -> DataFrame:
     return derive_features(integrated)
 
 
+def unreviewed_fact(tables) -> DataFrame:
+    """The rows that orders without any review would have in the order fact; their score is NULL."""
+    unreviewed = tables.orders.join(tables.reviews.select("order_id"), "order_id", "left_anti")
+    no_score = unreviewed.select("order_id", F.lit(None).cast("int").alias("review_score"))
+    integrated = integrate(
+        delivered_orders(tables.orders), no_score, tables.items, tables.payments,
+        tables.products, tables.category_names, tables.buyers, tables.state_regions,
+    )
+    return derive_features(integrated)
+
+
 def cleaning_funnel(tables, fact: DataFrame) -> DataFrame:
     """Orders left after each stage of the fact build: raw, delivered, integrated, final."""
     delivered = delivered_orders(tables.orders)

@@ -41,14 +41,17 @@ def rank_within(
 
 
 def descending_running_totals(
-    counts: DataFrame, value: str, totals: Sequence[str], n_buckets: int = 1024
+    counts: DataFrame, value: str, totals: Sequence[str], bucket_rows: int = 500_000
 ) -> DataFrame:
-    """For a table of distinct ``value`` in [0, 1] with count columns, add ``<c>_ge`` sums over values ≥ each value.
+    """For a table of distinct ``value`` with count columns, add ``<c>_ge`` sums over values ≥ each value.
 
-    Buckets are value ranges of width ``1 / n_buckets``, so the window runs
-    inside a bucket and the offsets come from at most ``n_buckets + 1`` rows.
+    Buckets are value ranges between approximate quantiles, of about
+    ``bucket_rows`` values each however crowded these are; the window runs
+    inside a bucket and the offsets come from one row for each.
     """
-    b = F.least(F.greatest(F.floor(F.col(value) * n_buckets), F.lit(0)), F.lit(n_buckets)).cast("int")
+    n_buckets = -(-counts.count() // bucket_rows)
+    cuts = counts.approxQuantile(value, [i / n_buckets for i in range(1, n_buckets)], 0.2 / n_buckets) if n_buckets > 1 else []
+    b = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut <= F.col(value))) if cuts else F.lit(0)
     d = counts.withColumn("_bucket", b)
     per_bucket = d.groupBy("_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in totals])
     above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)

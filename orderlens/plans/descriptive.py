@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import breakdowns, describe, drivers, fact as fact_ops
+from orderlens.operators import breakdowns, comments, describe, drivers, fact as fact_ops
 from orderlens.operators import rollups
 from orderlens.plans.context import run_for, stored_fact
 from orderlens.sources.raw import raw_ingest as _raw_ingest
@@ -214,3 +214,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long buyers take to answer the survey, per survey day and by satisfaction."""
     return breakdowns.review_response_time(run_for(spark, data_dir).tables.reviews)
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and two-word phrases of review comments that go with dissatisfaction."""
+    return comments.complaint_terms(run_for(spark, data_dir).tables.reviews)

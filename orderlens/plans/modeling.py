@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from orderlens.config import new_table_path, table_path, write_table
 from orderlens.operators import classifiers, evaluation, regression
+from orderlens.operators.fact import unreviewed_fact
 from orderlens.operators.features import Z_FEATURES
+from orderlens.operators.features import standardize_features as standardized
 from orderlens.plans.context import run_for, stored_fact
 
 
@@ -213,3 +215,18 @@ def approx_knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     mi = _model_input(spark, data_dir)
     return approx_knn_vote(mi.filter(F.col("split") == "train"), mi.filter(F.col("split") == "test"), Z_FEATURES)
+
+
+def unreviewed_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders without a review, with the predicted probability that their buyer is dissatisfied.
+
+    The logistic regression is fitted on every reviewed order. Without both
+    satisfied and dissatisfied ones there is nothing to learn from, and no row.
+    """
+    fact = stored_fact(spark, data_dir)
+    if fact.select("is_satisfied").distinct().count() < 2:
+        return spark.createDataFrame([], "order_id string, risk double")
+    w, b = classifiers.fit_logistic(standardized(fact))
+    orders = standardized(unreviewed_fact(run_for(spark, data_dir).tables), fit_on=fact)
+    # The chance of dissatisfaction is that of satisfaction under the opposite weights.
+    return orders.select("order_id", classifiers.logistic_probability(-w, -b).alias("risk"))

@@ -8,6 +8,7 @@ table. Values are kept exactly as stored: cleaning is the later jobs' work.
 from __future__ import annotations
 
 import os
+from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,10 @@ TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 # Text tokens that a CSV export uses for a missing value.
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
+# What the CSV reader puts for a quoted empty text, to tell it from a missing value.
+_EMPTY_TEXT = "\ue000"
+_CSV_QUOTING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def bind_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns by name and cast each to its declared type.
@@ -91,27 +96,33 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return bind_schema(spark.read.parquet(path), SCHEMAS[name])
 
 
-def csv_scan(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, name: str, multi_line: bool = False, null_tokens: tuple[str, ...] = CSV_NULL_TOKENS
+) -> DataFrame:
     """Read one CSV export with a header row and bind it to its declared schema.
 
-    Everything is read as text first so that columns bind by name, then the
-    usual missing-value tokens become NULL and values are cast. Quoted fields
-    may hold commas and doubled quotes; set ``multi_line`` when they also hold
-    line breaks (such files cannot be split across tasks).
+    Everything is read as text first so that columns bind by name. Empty
+    fields and ``null_tokens`` become NULL, then values are cast. Without
+    tokens every text stays as it is, a quoted empty one too. Quoted fields may
+    hold commas and doubled quotes; set ``multi_line`` when they also hold line
+    breaks (such files cannot be split across tasks).
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    cleaned = raw.select(
-        *[F.when(F.col(c).isin(*CSV_NULL_TOKENS), None).otherwise(F.col(c)).alias(c) for c in raw.columns]
-    )
+    raw = spark.read.options(**_CSV_QUOTING, multiLine=multi_line, emptyValue=_EMPTY_TEXT).csv(path)
+    texts = {c.removeprefix("\ufeff"): F.when(F.col(f"`{c}`") == _EMPTY_TEXT, "").otherwise(F.col(f"`{c}`")) for c in raw.columns}
+    cleaned = raw.select(*[(F.when(~t.isin(*null_tokens), t) if null_tokens else t).alias(c) for c, t in texts.items()])
     return bind_schema(cleaned, SCHEMAS[name])
 
 
+def write_csv_export(tables: RawTables, folder: str) -> None:
+    """Write every table as ``<name>.csv``, which :func:`load_tables` reads back unchanged.
+
+    NULL is an empty field and an empty text is ``""``; texts with commas,
+    double quotes or line breaks are quoted, with inner quotes doubled.
+    """
+    for name, table in tables.tables.items():
+        table.write.options(**_CSV_QUOTING, emptyValue='""').csv(os.path.join(folder, f"{name}.csv"))
+
+
 @dataclass
 class RawTables:
     """The eight typed raw tables of one data folder."""
@@ -177,7 +188,7 @@ def load_tables(spark: SparkSession, data_dir: str, fmt: str | None = None) -> R
     out = {}
     for name in TABLE_NAMES:
         path = os.path.join(data_dir, f"{name}.{fmt}")
-        out[name] = read_table(spark, path, name) if fmt == "parquet" else csv_scan(spark, path, name, name == "order_reviews")
+        out[name] = read_table(spark, path, name) if fmt == "parquet" else csv_scan(spark, path, name, name == "order_reviews", ())
     return RawTables(out)
 
 
@@ -195,6 +206,26 @@ def table_shapes(tables: RawTables) -> DataFrame:
     return out
 
 
+def column_profile(tables: RawTables) -> DataFrame:
+    """Rows, NULLs, characters and extremes of every column, to compare two copies of the tables.
+
+    Values count as text; numbers are compared as numbers, texts by their bytes.
+    """
+    parts = []
+    for name, table in tables.tables.items():
+        columns = [
+            F.struct(
+                F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(F.col(c).isNull()).alias("n_nulls"),
+                F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).cast("long").alias("n_chars"),
+                F.min(c).cast("string").alias("min_value"), F.max(c).cast("string").alias("max_value"),
+            )
+            for c in table.columns
+        ]
+        parts.append(table.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw tables with their declared schemas and report their shapes."""
     return table_shapes(load_tables(spark, data_dir))

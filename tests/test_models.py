@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.classifiers import fit_logistic
+from orderlens.operators.describe import FEATURES
+from orderlens.operators.fact import order_fact_from_tables
 from orderlens.operators.features import Z_FEATURES, assign_folds, random_split, stratified_split, stratum_quotas
 from orderlens.operators import segments
 from orderlens.operators.evaluation import roc_auc
@@ -14,6 +16,7 @@ from orderlens.operators.knn import Cells, approx_knn_vote, knn_vote, squared_di
 from orderlens.operators.regression import fit_score_regression
 from orderlens.operators.segments import kmeans_segments, sampled_silhouette, silhouette
 from orderlens.plans import modeling
+from orderlens.sources.raw import RawTables
 
 
 def _points(spark, n=400, seed=7, dup_every=9):
@@ -264,3 +267,31 @@ def test_roc_curves_and_reports_of_fitted_models(spark, sf_medium):
     assert abs((cells[1, 1] + cells[0, 0]) / sum(cells.values()) - best["accuracy"]) < 1e-12
     report = {r["name"]: r for r in modeling.best_model_report(spark, sf_medium).collect()}
     assert abs(report["1"]["f1"] - best["f1"]) < 1e-12
+
+
+def test_risk_of_unreviewed_orders(spark, sf_medium):
+    from orderlens.plans.context import run_for
+
+    risk = {r.order_id: r.risk for r in modeling.unreviewed_order_risk(spark, sf_medium).collect()}
+    run = run_for(spark, sf_medium)
+    fact, tables = run.order_fact(), run.tables
+    reviewed = {r.order_id for r in tables.reviews.select("order_id").collect()}
+    # the same orders, found by giving every unreviewed one a review
+    given = tables.reviews.unionByName(
+        tables.orders.select("order_id", F.lit(5).alias("review_score")), allowMissingColumns=True
+    )
+    everyone = order_fact_from_tables(RawTables({**tables.tables, "order_reviews": given})).toPandas()
+    expected = everyone[~everyone.order_id.isin(reviewed)]
+    assert set(risk) == set(expected.order_id) and len(risk) > 0
+    known = fact.toPandas()
+    z = [((t[list(FEATURES)].astype(float) - known[list(FEATURES)].astype(float).mean()) / known[list(FEATURES)].astype(float).std(ddof=0)).fillna(0).to_numpy()
+         for t in (known, expected)]
+    y = known.is_satisfied.to_numpy()
+    x = np.column_stack([z[0], np.ones(len(y))])
+    beta = np.zeros(7)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ beta))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag([1.0] * 6 + [0]), x.T @ (p - y) + np.append(beta[:6], 0))
+        beta = beta - step
+    exp = 1 / (1 + np.exp(z[1] @ beta[:6] + beta[6]))
+    assert np.allclose([risk[i] for i in expected.order_id], exp, atol=1e-8)

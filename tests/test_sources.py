@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans import descriptive, modeling, segmentation
-from orderlens.sources.raw import TABLE_NAMES, csv_scan, load_tables, read_table, table_shapes
+from orderlens.sources.raw import SCHEMAS, TABLE_NAMES, RawTables, csv_scan, load_tables, read_table, table_shapes, write_csv_export
 from tests.conftest import data_root
 
 
@@ -89,3 +89,24 @@ def test_a_missing_column_is_named(spark):
     spark.createDataFrame([("SP",)], "customer_state string").write.parquet(path)
     with pytest.raises(ValueError, match="region"):
         read_table(spark, path, "state_regions")
+
+
+def test_csv_export_keeps_every_value(spark, tmp_path):
+    # made-up texts that a CSV file could lose or change
+    texts = [None, "", " ", '"', '""', 'a "b", c', "N/A", "nan", "null", "two\nlines", "r\r\nn\r", "\\", '\\"', "é😀 ", "\ttab ", ",", "#x", "\n"]
+    reviews = [(f"r{i}", "o", None if i % 2 else 3, a, b, "2018-01-01 00:00:00", None) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in TABLE_NAMES}
+    tables["order_reviews"] = spark.createDataFrame(reviews, SCHEMAS["order_reviews"]).repartition(3)
+    tables["products"] = spark.createDataFrame([("p1", "", 1, None, 2, 3), ("p1", "nan", 1, None, 2, 3), ("p1", None, 1, None, 2, 3)], SCHEMAS["products"])
+    write_csv_export(RawTables(tables), str(tmp_path))
+    again = load_tables(spark, str(tmp_path))
+    for name in TABLE_NAMES:
+        assert sorted(map(repr, again[name].collect())) == sorted(map(repr, tables[name].collect()))
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_csv_may_start_with_a_byte_order_mark(spark, tmp_path, multi_line):
+    path = tmp_path / "state_regions.csv"
+    path.write_bytes("\ufeffregion,customer_state\nSouth,RS\n".encode())
+    row = csv_scan(spark, str(path), "state_regions", multi_line).collect()
+    assert [tuple(r) for r in row] == [("RS", "South")]
