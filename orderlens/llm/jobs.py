@@ -74,7 +74,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         _table(spark, data_dir, "documents"), [F.col("doc_id")], tokenizer_path("byte_bpe_50k.json"), end_id=0, capacity=2048
     )
     return pack_pieces(pieces, 2048).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.config import bounded_broadcast, new_table_path
+from orderlens.config import new_table_path
 from orderlens.llm.text import extended, map_batches, texts_of
 from orderlens.llm.tokens import ID, text_encoder
 
@@ -119,7 +119,7 @@ def _pack_groups(pieces: DataFrame, n_pieces: int, round_: int, capacity: int) -
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Place every piece: adds its ``sequence_id`` and its ``offset`` in that sequence.
+    """Place every piece: adds its ``sequence_id``, its ``offset`` in that sequence and the CRC-32 of its ids.
 
     A sequence is the ``ids`` of its pieces in the order of their offsets.
 
@@ -136,8 +136,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    # Only keys and lengths are packed; the ids join them at the end.
-    pieces = stored(pieces.withColumn("_piece_key", F.monotonically_increasing_id()), "token_pieces")
+    # Only keys and lengths are packed; the ids join them at the end, unless the caller leaves them out.
+    keyed = pieces.withColumns({"ids_crc32": F.crc32("ids"), "_piece_key": F.monotonically_increasing_id()})
+    pieces = stored(keyed, "token_pieces")
     whole = pieces.where(F.col("length") == capacity)
     whole = whole.withColumns({"sequence_id": -1 - F.col("_piece_key"), "offset": F.lit(0).cast("long")}).drop("_piece_key")
     shorter = pieces.where(F.col("length") < capacity)
@@ -163,5 +164,5 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     placed = done[0]
     for part in done[1:]:
         placed = placed.unionByName(part)
-    placed = bounded_broadcast(placed.select(F.col("key").alias("_piece_key"), "sequence_id", "offset"))
+    placed = placed.select(F.col("key").alias("_piece_key"), "sequence_id", "offset").hint("merge")
     return whole.unionByName(shorter.join(placed, "_piece_key").drop("_piece_key"))
