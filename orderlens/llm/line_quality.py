@@ -78,10 +78,8 @@ def shared_lines(docs: DataFrame, host: str, text: str, max_texts: int = MAX_TEX
     """For each text with lines that too many texts of its host share: ``removed``, the hashes of those
     lines, and ``left``, the share of the text's characters that stays without every occurrence of them.
 
-    ``_text_key`` names the text (see ``text_key``).
-    A line counts once in each distinct text. Near copies of one document
-    would make all its lines frequent, so a line is only shared if at least
-    half of its texts also differ in the words right before and after it.
+    ``_text_key`` names the text (see ``text_key``). A line counts once in each
+    distinct text, so exact copies of a document don't make its lines frequent.
     """
     rows = docs.select(text_key(F.col(host), F.col(text)).alias("_text_key"), F.col(host).alias("h"), F.filter(F.transform(F.split(text, "\n"), _measured), lambda x: x["line"] != "").alias("measured"), F.length(text).alias("size"))
     rows = rows.withColumn("lines", F.col("measured")["line"])
@@ -90,23 +88,16 @@ def shared_lines(docs: DataFrame, host: str, text: str, max_texts: int = MAX_TEX
         .groupBy("line").count().where(F.col("count") > max_texts).select("line")
     )
     often = bounded_broadcast(_stored(often, "frequent_lines"))
-    lines = F.col("lines")
-    described = F.transform(lines, lambda line, i: F.struct(
-        F.xxhash64("h", line).alias("line"), F.struct(i.alias("i"), F.get("measured", i)["n"].alias("n")).alias("place"),
-        F.xxhash64(F.substring_index(_before(lines, i), " ", -3), F.substring_index(F.get(lines, i + 1), " ", 3)).alias("around"),
+    described = F.transform("measured", lambda x, i: F.struct(
+        F.xxhash64("h", x["line"]).alias("line"), F.struct(i.alias("i"), x["n"].alias("n")).alias("place")
     ))
     found = rows.select("_text_key", "size", F.explode(described).alias("x")).select("_text_key", "size", "x.*").join(often, "line")
     # One row for a line of a text, however many copies of the text there are.
-    once = found.groupBy("_text_key", "line").agg(
-        F.min("around").alias("around"), F.collect_set("place").alias("places"), F.max("size").alias("size")
-    )
+    once = found.groupBy("_text_key", "line").agg(F.collect_set("place").alias("places"), F.max("size").alias("size"))
     length = F.aggregate("places", F.lit(0).cast("long"), lambda total, x: total + x["n"])
     once = once.withColumn("n", length).drop("places")
     once = _stored(once, "lines_of_texts")
-    shared = (
-        once.groupBy("line", "around").count().groupBy("line").agg(F.sum("count").alias("texts"), F.count("*").alias("places"))
-        .where((F.col("texts") > max_texts) & (2 * F.col("places") >= F.col("texts"))).select("line")
-    )
+    shared = once.groupBy("line").count().where(F.col("count") > max_texts).select("line")
     return once.join(bounded_broadcast(shared), "line").groupBy("_text_key").agg(
         F.collect_set("line").alias("removed"), F.greatest(F.lit(0.0), 1 - F.sum("n") / F.max("size")).alias("left")
     )
