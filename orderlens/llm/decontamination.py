@@ -94,7 +94,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, keep: list[Column], text: str = "text", item: str = "item_id",
-    item_text: str = "text", block_words: int = BLOCK_WORDS,
+    item_text: str = "text", block_words: int = BLOCK_WORDS, keep_text: str | None = None,
 ) -> DataFrame:
     """The columns ``keep`` with the benchmark windows that occur in every document.
 
@@ -104,7 +104,8 @@ def find_benchmark_passages(
     empty texts have no words and no hits; items without words have no
     windows; an item without an id marks words but is not listed. A benchmark
     of more than ``block_words`` windows is searched for in several passes,
-    each with a bounded index.
+    each with a bounded index. With ``keep_text`` the text comes along under
+    that name.
     """
     rows = docs.select(*keep, F.col(text).alias("_text"))
     kept = rows.drop("_text")
@@ -127,17 +128,19 @@ def find_benchmark_passages(
             out = {c: batch.column(c) for c in batch.schema.names if c not in ("_text", "spans", "items")}
             out |= {"n_words": n_words} if last else {"_text": batch.column("_text")}
             out |= {"n_hit": [sum(b - a for a, b in s) for s in spans]} if last else {}
+            out |= {keep_text: batch.column("_text")} if last and keep_text else {}
             return out | {"spans": pa.array(spans, span), "items": pa.array(items, pa.list_(pa.int64()))}
 
         return map_batches(rows, work, schema)
 
     found = "spans array<array<bigint>>, items array<bigint>"
+    with_text = f", `{keep_text}` string" if keep_text else ""
     waiting: dict[bytes, set[int]] = {}
     for windows in _blocks(benchmark, item, item_text, block_words):
         if waiting:
             rows = search(rows, _indexed(rows, waiting), extended(kept, found).add("_text", "string"), False).checkpoint()
         waiting = windows
-    return search(rows, _indexed(rows, waiting), extended(kept, f"n_words bigint, n_hit bigint, {found}"), True)
+    return search(rows, _indexed(rows, waiting), extended(kept, f"n_words bigint, n_hit bigint, {found}{with_text}"), True)
 
 
 def _indexed(docs: DataFrame, windows: dict[bytes, set[int]]) -> Index:

@@ -7,12 +7,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+
+def full_address(spark: SparkSession, folder: str) -> str:
+    """A folder with the store that Spark resolves it in: one without a scheme lies in Spark's default store."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def _located(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (LocalFileSystem(), uri)
+    for name in ("s3a://", "s3n://"):  # Hadoop's names for what is s3 elsewhere
+        uri = uri.replace(name, "s3://", 1) if uri.startswith(name) else uri
+    return FileSystem.from_uri(uri)
 
 
 @contextmanager

@@ -25,7 +25,8 @@ STOP_WORDS = frozenset(
 # Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|title|textarea|select|button|iframe|svg|math|object|canvas|audio|video"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    # One that closes itself hides nothing; scripts and styles can't.
+    rf"<!--.*?(?:-->|\Z)|<(?!script|style)(?:{_HIDDEN})\b(?:[^>/]|/(?!>))*+/>|<({_HIDDEN})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+|[^<>]*+)>|<[!?/][^>]*+>""",
     re.S | re.I,
 )
@@ -43,7 +44,10 @@ _HINTS = frozenset(
     promoted related replies reply search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget
     """.split()
 )
+# With these a name tells what an element has or does, not what it is: has-sidebar, share-enabled.
+_MODIFIERS = frozenset("has with without no is not enabled disabled open closed on off".split())
 _WORD = re.compile(r"[^\W\d_]+")
+_SENTENCE_END = re.compile(r"""[.!?…。！？]["'»”’)]*$""")
 
 
 @dataclass
@@ -54,15 +58,15 @@ class Block:
     link_share: float
     region: int  # which article or main element holds it; 0 for none
     around: bool  # in an element that stands around the main text
+    hinted: bool  # in an element whose names say that it does
 
 
-def _stands_around(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _AROUND_TEXT or (tag == "header" and not in_article):
-        return True
+def _hinted(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "main") or not attributes:
         return False
-    names = {w for value in _HINTED.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
-    return bool(names & ({"comment", "comments", "reply"} if tag == "article" else _HINTS))
+    hints = {"comment", "comments", "reply"} if tag == "article" else _HINTS
+    names = [set(re.split(r"[^a-z]+", name)) for value in _HINTED.findall(attributes) for name in value.lower().split()]
+    return any(name & hints and not name & _MODIFIERS for name in names)
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -70,7 +74,7 @@ def blocks_of(html: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     links: list[str] = []
-    open_tags: list[tuple[str, bool, int]] = []  # tag, around, region
+    open_tags: list[tuple[str, bool, bool, int]] = []  # tag, around, hinted, region
     depth: dict[str, int] = {}
     in_link, regions, at = False, 0, 0
 
@@ -78,8 +82,8 @@ def blocks_of(html: str) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             linked = len(" ".join(unescape("".join(links)).split()))
-            _, around, region = open_tags[-1] if open_tags else ("", False, 0)
-            blocks.append(Block(text, linked / len(text), region, around))
+            _, around, hinted, region = open_tags[-1] if open_tags else ("", False, False, 0)
+            blocks.append(Block(text, linked / len(text), region, around, hinted))
         parts.clear()
         links.clear()
 
@@ -103,13 +107,14 @@ def blocks_of(html: str) -> list[Block]:
         if tag in _UNNESTED:
             continue
         if not closing:
-            _, around, region = open_tags[-1] if open_tags else ("", False, 0)
-            around = around or _stands_around(tag, match[4], region > 0)
+            _, around, hinted, region = open_tags[-1] if open_tags else ("", False, False, 0)
+            around = around or tag in _AROUND_TEXT or (tag == "header" and not region)
+            hinted = hinted or _hinted(tag, match[4])
             if tag in ("article", "main") and not region:
                 regions += 1
                 region = regions
             if not match[4].endswith("/"):
-                open_tags.append((tag, around, region))
+                open_tags.append((tag, around, hinted, region))
                 depth[tag] = depth.get(tag, 0) + 1
         elif depth.get(tag):
             while True:
@@ -123,6 +128,11 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
+def _is_prose(text: str, stop_share: float) -> bool:
+    words = _WORD.findall(text.lower())
+    return bool(words) and sum(w in STOP_WORDS for w in words) >= stop_share * len(words)
+
+
 def main_blocks(
     blocks: list[Block], short: int = 70, most_links: float = 0.35, stop_share: float = 0.2
 ) -> list[Block]:
@@ -131,40 +141,55 @@ def main_blocks(
     First pass: a block inside navigation, forms, adverts, comments and the
     like, or with more than ``most_links`` of its text in links, is out. One
     of at least ``short`` characters with ``stop_share`` stop words is in.
+    Where no block of a page is, nor any left open in an article, its language
+    may be unknown, and length and links decide; failing that, element names
+    that speak of adverts and the like don't count.
     Second pass: every other block takes the label of the nearest decided
     block of its article (of the page, outside articles), the earlier one on
-    a tie; without any, it is in if it stands in an article.
+    a tie; without any, it is in if it stands in an article. Lists of links
+    don't decide for a full sentence.
     """
-    labels: list[bool | None] = []
-    for block in blocks:
-        label = None
-        if block.around or block.link_share > most_links:
-            label = False
-        elif len(block.text) >= short:
-            words = _WORD.findall(block.text.lower())
-            if words and sum(w in STOP_WORDS for w in words) >= stop_share * len(words):
+    for prose, names in ((True, True), (False, True), (True, False), (False, False)):
+        labels: list[bool | None] = []
+        for block in blocks:
+            label = None
+            if block.around or (names and block.hinted) or block.link_share > most_links:
+                label = False
+            elif len(block.text) >= short and (not prose or _is_prose(block.text, stop_share)):
                 label = True
-        labels.append(label)
-
-    def nearest(order: range) -> dict[int, tuple[int, bool]]:
+            labels.append(label)
+        if True in labels or any(label is None and block.region for block, label in zip(blocks, labels, strict=True)):
+            break
+    else:
+        names = True
+        labels = [False if b.around or b.hinted or b.link_share > most_links else None for b in blocks]
+
+    def nearest(order: range, sentences: bool) -> dict[int, tuple[int, bool]]:
         """For each undecided block the distance and label of the last decided one of its region in this order."""
         seen: dict[int, tuple[int, bool]] = {}
         found = {}
         for i in order:
-            region, label = blocks[i].region, labels[i]
+            block, label = blocks[i], labels[i]
+            apart = block.around or (names and block.hinted)
             if label is None:
-                if region in seen:
-                    found[i] = (abs(i - seen[region][0]), seen[region][1])
-            elif label or not blocks[i].around or not region:
-                seen[region] = (i, label)
+                if block.region in seen:
+                    found[i] = (abs(i - seen[block.region][0]), seen[block.region][1])
+            elif label or not (apart and block.region or sentences and not apart):
+                seen[block.region] = (i, label)
         return found
 
-    before, after = nearest(range(len(blocks))), nearest(range(len(blocks) - 1, -1, -1))
-    for i, label in enumerate(labels):
+    forth, back = range(len(blocks)), range(len(blocks) - 1, -1, -1)
+    near = {full: (nearest(forth, full), nearest(back, full)) for full in (False, True)}
+    kept = []
+    for i, block in enumerate(blocks):
+        label = labels[i]
         if label is None:
-            near = [x[i] for x in (before, after) if i in x]
-            labels[i] = min(near, key=lambda x: x[0])[1] if near else blocks[i].region > 0
-    return [block for block, label in zip(blocks, labels, strict=True) if label]
+            full = bool(_SENTENCE_END.search(block.text))
+            decided = [x[i] for x in near[full] if i in x]
+            label = min(decided, key=lambda x: x[0])[1] if decided else block.region > 0
+        if label:
+            kept.append(block)
+    return kept
 
 
 def extract_text(html: str) -> str:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.files import new_part, open_part
+from orderlens.llm.files import full_address, new_part, open_part
 from orderlens.llm.text import texts_of
 from orderlens.llm.tokens import ID, text_encoder
 
@@ -100,6 +100,7 @@ def write_token_files(
     first and rows with equal keys in the order of a hash of their texts. A
     null or empty text has the end id alone. An empty table gives no files.
     """
+    folder = full_address(docs.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer), np.array([end_id], ID).tobytes()

@@ -43,11 +43,19 @@ def _vocabulary(path: str) -> tuple[dict, dict[bytes, int]]:
     return spec, ranks
 
 
+def _expect(settings: object, known: object, path: str) -> None:
+    """Refuse a file that splits or normalises texts in another way than its encoder does."""
+    if settings != known:
+        raise ValueError(f"{path} has settings that this encoder does not follow: {settings}")
+
+
 class ByteLevelEncoder:
     """For files that keep white space in their tokens."""
 
     def __init__(self, path: str):
-        _, ranks = _vocabulary(path)
+        spec, ranks = _vocabulary(path)
+        split = spec["pre_tokenizer"] or {}
+        _expect([spec["normalizer"], *map(split.get, ("type", "add_prefix_space", "use_regex"))], [None, "ByteLevel", False, True], path)
         self.merges = tiktoken.Encoding(path, pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, data: bytes) -> bytes:
@@ -64,6 +72,9 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         spec, ranks = _vocabulary(path)
+        steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+        splits = [p["type"] for p in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        _expect([steps, splits], [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]], path)
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         self.parts = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])

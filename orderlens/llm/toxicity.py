@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.text import Memo, extended, map_batches, plain_words, texts_of
 
 STEM_LENGTHS = (4, 5, 6)
+# A word that was last used farther back than this counts in full again.
+REPEAT_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -140,7 +142,8 @@ def _log_chance(scores: list[float], n_words: int, model: ToxicityModel) -> floa
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, keep: list[Column], text: str = "text", significance: float = 0.05
+    docs: DataFrame, model: ToxicityModel, keep: list[Column], text: str = "text", significance: float = 0.05,
+    keep_text: str | None = None,
 ) -> DataFrame:
     """The columns ``keep`` with ``score``, ``predicted`` and the toxic ``passages`` of every row.
 
@@ -149,9 +152,10 @@ def score_toxicity(
     ``significance / (significance + p)``, so ``predicted`` is 1 when p is at
     most ``significance``. ``passages`` lists the first and last word
     (from 0) and the log-odds of each significant segment. As words were
-    counted once per text, the n-th use of a word in a text adds only 1/n² of
-    its log-odds. Null and empty
-    texts have no passages and the lowest score.
+    counted once per text, the n-th use of a word in close succession adds
+    only 1/n² of its log-odds; each passage is judged by its own words. Null
+    and empty texts have no passages and the lowest score. With ``keep_text``
+    the text comes along under that name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     passage = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("log_odds", pa.float64())])
@@ -166,21 +170,23 @@ def score_toxicity(
             for data in texts_of(batch, "_text"):
                 self.memo.trim()
                 words = plain_words(data.decode("utf-8", "replace"))
-                hits, times = [], Counter()
+                hits, uses = [], {}  # word -> times in close succession, last place
                 for i, odds in enumerate(map(self.memo.__getitem__, words)):
                     if odds:
-                        times[words[i]] += 1
-                        hits.append((i, odds / times[words[i]] ** 2))
+                        times, last = uses.get(words[i], (0, -1))
+                        times = times + 1 if i - last <= REPEAT_WORDS else 1
+                        uses[words[i]] = times, i
+                        hits.append((i, odds / times**2))
                 found = top_segments(hits, self.model.gap)
                 chance = _log_chance([s for *_, s in found], len(words), self.model)
                 scores.append(significance / (significance + math.exp(max(chance, -700.0))))
                 least = math.log(max(self.model.hit_share * len(words), 1e-9) / significance) / self.model.decay
                 passages.append([{"first_word": a, "last_word": b, "log_odds": s} for a, b, s in found if s >= least])
             kept = {c: batch.column(c) for c in batch.schema.names if c != "_text"}
+            if keep_text:
+                kept[keep_text] = batch.column("_text")
             return {**kept, "score": scores, "predicted": [int(s >= 0.5) for s in scores], "passages": pa.array(passages, pa.list_(passage))}
 
     rows = docs.select(*keep, F.col(text).alias("_text"))
-    return map_batches(
-        rows, Score,
-        extended(rows, "score double, predicted int, passages array<struct<first_word:bigint,last_word:bigint,log_odds:double>>"),
-    )
+    found = "score double, predicted int, passages array<struct<first_word:bigint,last_word:bigint,log_odds:double>>"
+    return map_batches(rows, Score, extended(rows, found + (f", `{keep_text}` string" if keep_text else "")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import bounded_broadcast
-from orderlens.llm.files import new_part, open_part
+from orderlens.llm.files import full_address, new_part, open_part
 from orderlens.llm.text import texts_of
 
 _MAGIC = b"\x1f\x8b\x08"
@@ -28,8 +30,17 @@ def record_id(key: int | None) -> str:
 
 
 def _key_of(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page's key in a record id that ``write_warc`` gave; None for the ids of other archives."""
+    number = re.fullmatch(r"<urn:page:(-?[0-9]+)>", urn or "")
+    return int(number[1]) if number else None
+
+
+def _hex_digest(field: str | None) -> str | None:
+    """The SHA-1 of a digest field, which many archives write in base 32."""
+    digest = (field or "").removeprefix("sha1:")
+    if re.fullmatch("[A-Z2-7]{32}", digest):
+        return base64.b32decode(digest).hex()
+    return digest.lower() or None
 
 
 def record_bytes(key: int | None, url: str | None, payload: bytes, digest: str, first: int | None, date: str) -> bytes:
@@ -40,7 +51,7 @@ def record_bytes(key: int | None, url: str | None, payload: bytes, digest: str,
     fields = [
         ("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", record_id(key)), ("WARC-Date", date),
         # A line break in a URL would end the field.
-        ("WARC-Target-URI", "".join((url or "").split())), ("WARC-Payload-Digest", f"sha1:{digest}"),
+        ("WARC-Target-URI", re.sub(r"[\r\n]+", "", url or "")), ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("Content-Type", "application/http;msgtype=response"),
     ]
     if revisit:
@@ -75,6 +86,7 @@ def write_warc(
     roles = salted.join(bounded_broadcast(firsts), ["digest", "salt"], "left").select(
         "k", "u", "t", "digest", F.when(~F.col("k").eqNullSafe(F.col("first")), F.col("first")).alias("first")
     )
+    folder = full_address(pages.sparkSession, folder)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +183,9 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
 def read_warc(files: DataFrame, split_bytes: int = 32 << 20, payloads: bool = True) -> DataFrame:
     """All records of the listed files, read in byte ranges of ``split_bytes`` that need no index.
 
-    Columns: ``record_key``, ``record_type``, ``url``, ``payload_bytes`` and
+    Columns: ``record_id``, ``record_key`` (null in archives that ``write_warc``
+    did not write), ``record_type``, ``url``, ``payload_bytes`` (null for the
+    revisits of other archives) and
     ``payload_digest`` (bare hexadecimal SHA-1, computed from a response and
     taken from the header of a revisit, both of the full payload),
     ``refers_to``, and with ``payloads`` the ``payload`` (null for revisits).
@@ -188,8 +202,9 @@ def read_warc(files: DataFrame, split_bytes: int = 32 << 20, payloads: bool = Tr
                         rows.append({
                             "record_key": _key_of(fields.get("warc-record-id")), "record_type": fields["warc-type"],
                             "url": fields.get("warc-target-uri"),
-                            "payload_bytes": int(fields[_LENGTH_FIELD.lower()]) if revisit else len(payload),
-                            "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:") if revisit else hashlib.sha1(payload).hexdigest(),
+                            "payload_bytes": int(fields.get(_LENGTH_FIELD.lower(), 0)) or None if revisit else len(payload),
+                            "payload_digest": _hex_digest(fields.get("warc-payload-digest")) if revisit else hashlib.sha1(payload).hexdigest(),
+                            "record_id": fields.get("warc-record-id"),
                             "refers_to": _key_of(fields.get("warc-refers-to")),
                             **({"payload": None if revisit else payload} if payloads else {}),
                         })
@@ -201,9 +216,9 @@ def read_warc(files: DataFrame, split_bytes: int = 32 << 20, payloads: bool = Tr
 
     columns = pa.schema([
         ("record_key", pa.int64()), ("record_type", pa.string()), ("url", pa.string()), ("payload_bytes", pa.int64()),
-        ("payload_digest", pa.string()), ("refers_to", pa.int64()), *([("payload", pa.binary())] if payloads else []),
+        ("payload_digest", pa.string()), ("record_id", pa.string()), ("refers_to", pa.int64()), *([("payload", pa.binary())] if payloads else []),
     ])
     splits = files.select("path", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(split_bytes))).alias("begin"))
     spread = splits.repartition(max(1, splits.count()), "path", "begin")
-    schema = "record_key long, record_type string, url string, payload_bytes long, payload_digest string, refers_to long"
+    schema = "record_key long, record_type string, url string, payload_bytes long, payload_digest string, record_id string, refers_to long"
     return spread.mapInArrow(read, schema + (", payload binary" if payloads else ""))

@@ -1,15 +1,21 @@
 """Token files, packing, web archives, the language model and main texts: round trips and brute force."""
 
+import base64
+import gzip
 import hashlib
+import json
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderlens.config import new_table_path
 from orderlens.llm import context_mixing
 from orderlens.llm.context_mixing import OWN_HALF, OWN_SHARES, RARE, score_texts
@@ -166,3 +172,53 @@ def test_main_text(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<nav>x</nav>"), (4, page)], "page_id long, html string")
     got = {r["page_id"]: r for r in extract_main_text(pages, [F.col("page_id")]).collect()}
     assert [got[i]["n_chars"] for i in (1, 2, 3)] == [0, 0, 0] and got[4]["n_chars"] == len(got[4]["text"])
+
+
+def test_archives_of_other_tools_can_be_read(spark, tmp_path):
+    # made up in the way that crawlers write their archives
+    body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>hello</p>"
+    digest = base64.b32encode(hashlib.sha1(b"<p>hello</p>").digest()).decode()
+
+    def member(kind: str, number: int, block: bytes, *fields: str) -> bytes:
+        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:0000-{number}>", *fields, f"Content-Length: {len(block)}"]
+        return gzip.compress(("WARC/1.0\r\n" + "\r\n".join(head) + "\r\n\r\n").encode() + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype=response"
+    data = member("warcinfo", 1, b"software: made up") + member("response", 2, body, http, "WARC-Target-URI: http://a/b c")
+    data += member("revisit", 3, body[:40], http, f"WARC-Payload-Digest: sha1:{digest}", "WARC-Refers-To: <urn:uuid:0000-2>")
+    path = tmp_path / "crawl.warc.gz"
+    path.write_bytes(data)
+    files = spark.createDataFrame([(f"file:{path}", len(data), 3)], "path string, n_bytes long, n_records long")
+    got = {r["record_type"]: r for r in read_warc(files).collect()}
+    assert got["response"]["payload"] == b"<p>hello</p>" and got["response"]["url"] == "http://a/b c"
+    assert got["revisit"]["payload_digest"] == got["response"]["payload_digest"] and got["revisit"]["payload_bytes"] is None
+    assert got["warcinfo"]["record_id"] == "<urn:uuid:0000-1>" and all(r["record_key"] is None for r in got.values())
+
+
+def test_unknown_tokenizer_settings_are_refused(tmp_path):
+    spec = json.loads(Path(tokenizer_path("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    spec["pre_tokenizer"]["add_prefix_space"] = True
+    path = tmp_path / "other.json"
+    path.write_text(json.dumps(spec), encoding="utf-8")
+    with pytest.raises(ValueError, match="settings"):
+        text_encoder(str(path))
+
+
+def test_all_pipeline_stages_run_with_and_without_rows(spark, tmp_path):
+    # made-up documents; number 1 is short, 2 is toxic, 3 is a near copy of 4 and 5 repeats a benchmark item
+    rng = random.Random(8)
+    prose = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(120)) for _ in range(700)]
+    texts = {i: f"{t} vile rotten scum" if i % 5 == 2 else t for i, t in enumerate(prose)}
+    item = " ".join(prose[699].split()[:15])
+    texts |= {1: "short", 3: prose[4] + " end", 5: f"{prose[5]} {item} {prose[6][:50]}"}
+    del texts[699]
+    rows = [(i, t, "en", "h", len(t)) for i, t in texts.items()]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    for folder, kept in (("full", rows), ("empty", [])):
+        spark.createDataFrame(kept, schema).write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        spark.createDataFrame([(i, int(i % 5 == 2)) for i, *_ in kept], "doc_id long, toxic int").write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+        spark.createDataFrame([(1, item)] if kept else [], "item_id long, text string").write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/full").collect()
+    assert {r["doc_id"] for r in packed} == {i for i in texts if i % 5 != 2 and i not in (1, 4, 5)}
+    assert all(len(r["ids"]) == 4 * r["length"] for r in packed)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0

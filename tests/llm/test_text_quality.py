@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_good_documents
 from orderlens.llm.language import fit_language_model, identify_language
 from orderlens.llm.line_quality import judge_documents, remove_shared_lines, shared_lines
+from orderlens.llm.main_text import extract_text
 from orderlens.llm.toxicity import fit_toxicity_model, score_toxicity, top_segments
 
 DOC = "doc_id long, text string, lang string, source string"
@@ -122,3 +123,44 @@ def test_language_by_words_and_by_parts_of_unseen_words(spark):
     got = identify_language(spark.createDataFrame(asked, DOC), model, [F.col("doc_id")]).collect()
     assert {r["doc_id"]: r["lang_pred"] for r in got} == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: "und"}
     assert all(0 <= r["score"] <= 1 for r in got)
+
+
+def test_repeated_toxic_passages_are_all_found(spark):
+    rows = [(i, prose(i, 80) + (" vile rotten scum " if i % 5 == 0 else " ") + prose(900 + i, 40), "en", "s") for i in range(600)]
+    docs = spark.createDataFrame(rows, DOC)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    model = fit_toxicity_model(docs, labels)
+    long_text = " ".join(prose(5000 + i, 1000) + " vile rotten scum" for i in range(4))
+    found = score_toxicity(spark.createDataFrame([(1, long_text, "en", "s")], DOC), model, [F.col("doc_id")], keep_text="text").first()
+    assert [p["first_word"] for p in found["passages"]] == [1000, 2003, 3006, 4009] and found["text"] == long_text
+
+
+def test_verdicts_equal_a_plain_count_of_lines(spark):
+    menu = "\n".join(prose(1000 + i, 12) for i in range(6))
+    texts = [f"{menu}\n{prose(i, 8)}" for i in range(300)]  # the menu stands alike in all
+    texts += [f"{prose(2000 + i, 60)}\n{menu.split(chr(10))[0]}" for i in range(20)] + [prose(3000, 70)] * 50 + ["short"]
+    docs = spark.createDataFrame([(i, t, "en", "h" if i % 2 else "g") for i, t in enumerate(texts)], DOC)
+    distinct = {(r["source"], r["text"]) for r in docs.collect()}
+    held = Counter((host, line) for host, text in distinct for line in set(text.split("\n")))
+    for r in judge_documents(docs, [F.col("doc_id"), F.col("source"), F.col("text")]).collect():
+        gone = sum(len(line) + 1 for line in r["text"].split("\n") if held[r["source"], line] > 20)
+        assert r["kept"] == (len(r["text"].split()) >= 50 and 1 - gone / len(r["text"]) >= 0.25), r["doc_id"]
+
+
+def test_articles_survive_odd_markup_names_and_languages():
+    english = "<p>" + "The old harbour was rebuilt by the people of the town, and it is now a place for boats and for trade. " * 2 + "</p>"
+    italian = "<p>Il vecchio porto della città è stato ricostruito dagli abitanti e oggi ospita barche, mercati e molte feste popolari.</p>"
+    russian = "<p>Старый порт города был восстановлен жителями, и сегодня здесь стоят лодки, работают рынки и проходят праздники.</p>"
+    around = '<nav><a href="/">Home</a></nav>{}<footer>All rights reserved, and so on, for the readers of the site and for all of us here.</footer>'
+    for article, page in (
+        (english, f'<article><svg class="i"/>{english}</article>'),
+        (english, f'<div class="content has-sidebar">{english}</div>'),
+        (english, f'<div class="post share-enabled">{english}</div>'),
+        (english, f'<div id="widget-7">{english}</div>'),
+        (italian, f"<div>{italian}</div>"),
+        (russian, f"<div>{russian}</div>"),
+        (english, f'<article>{english}</article><div class="comments">{italian}</div>'),
+    ):
+        assert extract_text(around.format(page)) == article[3:-4].strip()
+    tags = "<ul><li><a href=1>harbours</a></li><li><a href=2>towns</a></li></ul>"
+    assert extract_text(f"<article>{english}{tags}<p>It opens in May.</p></article>").endswith("\n\nIt opens in May.")
