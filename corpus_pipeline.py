@@ -16,9 +16,14 @@ from orderlens.llm.toxicity import fit_toxicity_model, score_toxicity
 SEQUENCE_TOKENS = 2048
 
 
-def _whole_row(docs: DataFrame) -> list[Column]:
-    """All columns as one, so that none clashes with what a stage adds."""
-    return [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")]
+def _but_text(docs: DataFrame) -> list[Column]:
+    """All columns but the text as one, so that none clashes with what a stage adds."""
+    return [F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")]
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from those of ``_but_text`` and the text, which went along once as ``full_text``."""
+    return found.select(*[F.col("full_text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with toxic passages, as the labelled ones among them show."""
     model = fit_toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model, _whole_row(docs)).where("predicted = 0").select("row.*")
+    return _restored(score_toxicity(docs, model, _but_text(docs), keep_text="full_text").where("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return find_benchmark_passages(docs, benchmark, _whole_row(docs)).where("n_hit = 0").select("row.*")
+    found = find_benchmark_passages(docs, benchmark, _but_text(docs), keep_text="full_text")
+    return _restored(found.where("n_hit = 0"), docs)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
