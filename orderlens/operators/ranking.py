@@ -51,7 +51,10 @@ def descending_running_totals(
     """
     n_buckets = -(-counts.count() // bucket_rows)
     cuts = counts.approxQuantile(value, [i / n_buckets for i in range(1, n_buckets)], 0.2 / n_buckets) if n_buckets > 1 else []
-    b = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut <= F.col(value))) if cuts else F.lit(0)
+    downwards = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    if not cuts:  # few enough values for one task
+        return counts.withColumns({f"{c}_ge": F.sum(c).over(downwards) for c in totals})
+    b = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut <= F.col(value)))
     d = counts.withColumn("_bucket", b)
     per_bucket = d.groupBy("_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in totals])
     above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)

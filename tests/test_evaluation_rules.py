@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.evaluation import binary_metrics, classification_report, confusion_matrix, roc_auc, roc_curve
 from orderlens.operators.rules import association_rules, frequent_itemsets
 from orderlens.operators.quality import repeat_rows
+from orderlens.operators.ranking import descending_running_totals
 
 
 def _scored(spark, n=500, seed=5):
@@ -97,3 +98,12 @@ def test_itemsets_and_rules_brute_force(spark):
 def test_repeat_rows_counts_copies_and_nulls(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("a", None), ("b", 1), ("b", 2)], "k string, v int")
     assert repeat_rows(df).first().n_rows == 2
+
+
+def test_running_totals_in_one_and_in_many_ranges(spark):
+    values = [(0.5 + i * 1e-7, 1 + i % 3, i % 2) for i in range(1000)] + [(0.0, 4, 0), (1.0, 0, 9)]  # most in a narrow range
+    counts = spark.createDataFrame(values, "v double, pos long, neg long")
+    expected = {v: (sum(p for w, p, _ in values if w >= v), sum(n for w, _, n in values if w >= v)) for v, *_ in values}
+    for rows in (500_000, 50):
+        got = descending_running_totals(counts, "v", ["pos", "neg"], rows).collect()
+        assert {r["v"]: (r["pos_ge"], r["neg_ge"]) for r in got} == expected
