@@ -41,28 +41,30 @@ def rank_within(
 
 
 def descending_running_totals(
-    counts: DataFrame, value: str, totals: Sequence[str], bucket_rows: int = 500_000
+    counts: DataFrame, value: str, totals: Sequence[str], bucket_rows: int = 500_000, within: Sequence[str] = ()
 ) -> DataFrame:
     """For a table of distinct ``value`` with count columns, add ``<c>_ge`` sums over values ≥ each value.
 
+    With ``within``, values are distinct in each group of these columns, and so are the sums.
+
     Buckets are value ranges between approximate quantiles, of about
     ``bucket_rows`` values each however crowded these are; the window runs
     inside a bucket and the offsets come from one row for each.
     """
     n_buckets = -(-counts.count() // bucket_rows)
     cuts = counts.approxQuantile(value, [i / n_buckets for i in range(1, n_buckets)], 0.2 / n_buckets) if n_buckets > 1 else []
-    downwards = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    downwards = Window.partitionBy(*within).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, 0)
     if not cuts:  # few enough values for one task
         return counts.withColumns({f"{c}_ge": F.sum(c).over(downwards) for c in totals})
     b = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut <= F.col(value)))
     d = counts.withColumn("_bucket", b)
-    per_bucket = d.groupBy("_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in totals])
-    above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = d.groupBy(*within, "_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in totals])
+    above = Window.partitionBy(*within).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        "_bucket", *[F.coalesce(F.sum(f"_b_{c}").over(above), F.lit(0)).alias(f"_o_{c}") for c in totals]
+        *within, "_bucket", *[F.coalesce(F.sum(f"_b_{c}").over(above), F.lit(0)).alias(f"_o_{c}") for c in totals]
     )
-    joined = d.join(bounded_broadcast(offsets), "_bucket")
-    inner = Window.partitionBy("_bucket").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    joined = d.join(bounded_broadcast(offsets), [*within, "_bucket"])
+    inner = Window.partitionBy(*within, "_bucket").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, 0)
     for c in totals:
         joined = joined.withColumn(f"{c}_ge", F.col(f"_o_{c}") + F.sum(c).over(inner))
     return joined.drop("_bucket", *[f"_o_{c}" for c in totals])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import breakdowns, comments, describe, drivers, fact as fact_ops
-from orderlens.operators import rollups
+from orderlens.operators import promises, rollups
 from orderlens.plans.context import run_for, stored_fact
 from orderlens.sources.raw import raw_ingest as _raw_ingest
 
@@ -219,3 +219,13 @@ def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and two-word phrases of review comments that go with dissatisfaction."""
     return comments.complaint_terms(run_for(spark, data_dir).tables.reviews)
+
+
+def delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders underway and overdue on each purchase day, and how that day's orders turned out."""
+    return promises.delivery_backlog(stored_fact(spark, data_dir))
+
+
+def delivery_promise_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lateness by state and month, as promised and under promises drawn from earlier deliveries."""
+    return promises.delivery_promise_backtest(stored_fact(spark, data_dir))

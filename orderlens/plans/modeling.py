@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import new_table_path, table_path, write_table
-from orderlens.operators import classifiers, evaluation, regression
+from orderlens.operators import backtest, classifiers, evaluation, regression
 from orderlens.operators.fact import unreviewed_fact
 from orderlens.operators.features import Z_FEATURES
 from orderlens.operators.features import standardize_features as standardized
@@ -230,3 +230,8 @@ def unreviewed_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = standardized(unreviewed_fact(run_for(spark, data_dir).tables), fit_on=fact)
     # The chance of dissatisfaction is that of satisfaction under the opposite weights.
     return orders.select("order_id", classifiers.logistic_probability(-w, -b).alias("risk"))
+
+
+def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well models trained on earlier deliveries predict each month's satisfaction."""
+    return backtest.monthly_model_backtest(stored_fact(spark, data_dir))
