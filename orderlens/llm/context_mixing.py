@@ -1,15 +1,15 @@
-"""A language model that mixes hashed-context bit predictors, trained on all words of a corpus.
+"""A language model that codes every word of a text by mixed hashed-context bit predictors.
 
-A text is its lower-cased words and one end. A word that the corpus holds is
-predicted by its frequency. Any other is spelled: coded bit by bit, each bit
-predicted from the bytes before it in the word. Both are mixed with how often
-the word came earlier in the same text, which counts for more as a text grows.
+A text is its lower-cased words and one end. Frequent words have binary codes,
+whose bits are predicted from the words before; all others are spelled, each
+bit predicted from the letters before. Both are mixed with how often the word
+came earlier in the same text, which counts for more as a text grows.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count as counter
 
@@ -19,117 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import new_table_path
+from orderlens.llm.bit_mixing import Mixer, Predictor, Stream, part_type
 from orderlens.llm.text import map_batches, texts_of
-
-# Each predictor's context: so many bytes before the bit's own byte; None is the word so far.
-CONTEXTS = (1, 2, 3, 4, None)
-SLOT_BITS = 20
-_END = 0x20  # ends a word; no word holds a space
-_CHUNK = 40  # longer words are coded in chunks of so many bytes
-_LEVELS = 33  # of a predicted probability, for its refinement
-_GATES = 8 * 3  # bit of the byte, and how well the word so far is known
-_FACTOR, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-# Words per counting task, words that fit the mixing weights, and the most frequent words that every scoring task holds.
-TASK_WORDS, WEIGHT_WORDS, HELD_WORDS = 1_000_000, 400_000, 300_000
+from orderlens.llm.word_codes import LETTER_CONTEXTS, LETTER_SLOT_BITS, WORD_CONTEXTS, WORD_SLOT_BITS, WordCodes, letter_bits
+
+# Words with a code of their own: the most frequent ones, of those that occur so often at least.
+CODED_WORDS, LEAST_COUNT = 1 << 18, 3
+# Words from which a task learns at least, and the most tasks that learn apart; a larger corpus gives each of them more.
+TASK_WORDS, LEARNERS = 8_000_000, 2000
+TASK_SPELLED = 300_000
+RATE = 0.1  # of the correction of the mixing weights
 # Shares of the prediction that a long text's own earlier words may get, and after how many words they get half of it.
 OWN_SHARES, OWN_HALF = (0.0, 0.05, 0.15, 0.3, 0.5, 0.75), 10
-RARE = 1e-7  # stands for the probability of a word that is not held in the tasks, where shares are weighed
-
-
-def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """For each bit position: which words have it, their slots per context, the bits, and its place in the byte."""
-    chunks, owners = [], []
-    for i, word in enumerate(words):
-        whole = word + bytes([_END])
-        for start in range(0, len(whole), _CHUNK):
-            chunks.append(whole[start : start + _CHUNK])
-            owners.append(i)
-    sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
-    order = np.argsort(-sizes, kind="stable")
-    owner, sizes = np.array(owners, np.int64)[order], sizes[order]
-    longest = int(sizes[0]) if len(sizes) else 0
-    table = np.frombuffer(b"".join([chunks[i].ljust(longest, b"\0") for i in order]), np.uint8).reshape(len(chunks), -1).astype(np.uint64)
-    so_far = np.zeros(len(chunks), np.uint64)
-    for at in range(longest):
-        n = int(np.searchsorted(-sizes, -at, side="left"))  # chunks are sorted, the longer ones first
-        contexts = []
-        for k, length in enumerate(CONTEXTS):
-            if length is None:
-                context = so_far[:n]
-            else:
-                context = np.zeros(n, np.uint64)
-                for back in range(1, min(length, at) + 1):
-                    context = (context << np.uint64(8)) | (table[:n, at - back] + np.uint64(1))
-            contexts.append((context + np.uint64(k + 1)) * _FACTOR)
-        hashed = np.stack(contexts)
-        byte, node = table[:n, at], np.ones(n, np.uint64)
-        for place in range(8):
-            bit = (byte >> np.uint64(7 - place)) & np.uint64(1)
-            slots = ((hashed ^ (node * _STEP)) * _FACTOR >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            yield owner[:n], slots, bit.astype(np.float32), place
-            node = (node << np.uint64(1)) | bit
-        so_far[:n] = (so_far[:n] + byte + np.uint64(1)) * _STEP
-
-
-def count_bits(words: list[bytes], counts: np.ndarray) -> None:
-    """Add the words' zeros and ones to ``counts``, which has the shape (contexts, slots, 2)."""
-    flat = counts.reshape(len(CONTEXTS), -1)
-    for _, slots, bit, _ in _bits(words):
-        cells = 2 * slots + bit.astype(np.int64)
-        for k in range(len(CONTEXTS)):
-            np.add.at(flat[k], cells[k], np.float32(1))
-
-
-@dataclass
-class Mixer:
-    """The predictors' counts, a weight per predictor in each gate, and the refinement of the mixed result."""
-
-    counts: np.ndarray
-    weights: np.ndarray
-    refined: np.ndarray  # zeros and ones seen at each level of the mixed prediction
-
-    @staticmethod
-    def untrained(counts: np.ndarray) -> Mixer:
-        even = np.full((_GATES, len(CONTEXTS)), 1.0 / len(CONTEXTS))
-        return Mixer(counts, even, np.zeros((_GATES, _LEVELS, 2)))
-
-    def _mixed(self, slots: np.ndarray, place: int, own: np.ndarray | None) -> tuple[np.ndarray, ...]:
-        seen = np.stack([self.counts[k][slots[k]] for k in range(len(CONTEXTS))])
-        if own is not None:
-            seen = np.maximum(seen - own, 0)
-        known = seen[-1].sum(axis=1)
-        gate = place * 3 + (known > 0) + (known > 30)
-        inputs = np.log((seen[..., 1] + 0.05) / (seen[..., 0] + 0.05))
-        total = np.clip(np.einsum("ka,ak->a", inputs, self.weights[gate]), -15, 15)
-        return inputs, gate, total, np.rint((total + 8) * 2).clip(0, _LEVELS - 1).astype(np.int64)
-
-    def train(self, words: list[bytes], rate: float) -> None:
-        """One online step per bit position.
-
-        The word itself is left out of the counts, so that the weights suit
-        new words.
-        """
-        for _, slots, bit, place in _bits(words):
-            own = np.stack([1 - bit, bit], axis=1)
-            inputs, gate, total, level = self._mixed(slots, place, own)
-            error = bit - 1 / (1 + np.exp(-total))
-            size = np.maximum(np.bincount(gate, minlength=_GATES), 1)
-            for k in range(len(CONTEXTS)):
-                self.weights[:, k] += rate * np.bincount(gate, error * inputs[k], _GATES) / size
-            np.add.at(self.refined, (gate, level, bit.astype(np.int64)), 1)
-
-    def log10_probability(self, words: list[bytes]) -> np.ndarray:
-        """Of each word with its end."""
-        result = np.zeros(len(words))
-        ones = (self.refined[..., 1] + 0.5) / (self.refined.sum(axis=2) + 1)
-        trust = self.refined.sum(axis=2) / (self.refined.sum(axis=2) + 100)
-        for owner, slots, bit, place in _bits(words):
-            _, gate, total, level = self._mixed(slots, place, None)
-            one = 1 / (1 + np.exp(-total))
-            half = 0.5 * trust[gate, level]
-            one = np.clip((1 - half) * one + half * ones[gate, level], 1e-7, 1 - 1e-7)
-            result += np.bincount(owner, np.log10(np.where(bit > 0, one, 1 - one)), len(words))
-        return result
+TINY = 1e-300  # keeps the logarithm of an endless word's probability finite
 
 
 def own_words(words: list[bytes], p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,8 +39,7 @@ def own_words(words: list[bytes], p: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
     A word of corpus probability p gets ``left * (p + own)``. Over all words
     that adds up to one, as both parts look only at the words before. Each of
-    ``OWN_SHARES`` counts by how well it predicted the text so far. ``p`` are
-    the corpus probabilities, 0 where they are not at hand.
+    ``OWN_SHARES`` counts by how well it predicted the text so far.
     """
     seen: dict[bytes, counter] = defaultdict(counter)
     earlier = np.fromiter((next(seen[w]) for w in words), float, len(words))
@@ -148,7 +49,7 @@ def own_words(words: list[bytes], p: np.ndarray) -> tuple[np.ndarray, np.ndarray
     belief = np.zeros_like(shares)
     for start in range(0, len(words), 100_000):  # bounds the memory for very long texts
         part = slice(start, start + 100_000)
-        gained = np.log((1 - shares * grown[part]) * np.maximum(p[part], RARE) + shares * repeated[part])
+        gained = np.log((1 - shares * grown[part]) * np.maximum(p[part], TINY) + shares * repeated[part])
         after = belief + np.cumsum(gained, axis=1)
         before = np.hstack([belief, after[:, :-1]])
         weight = np.exp(before - before.max(axis=0))
@@ -171,58 +72,76 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return map_batches(docs.select(F.col(text).alias("t")), count, "word binary, n long", 10_000).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_mixer(vocabulary: DataFrame, n_words: int) -> Mixer:
-    """Train the spelling model on a table of distinct words.
+def learn_apart(rows: DataFrame, streams: Callable[[pa.RecordBatch], Iterable[Stream]], contexts: int, slot_bits: int, tasks: int) -> Predictor:
+    """Train one mixer on all rows: ``tasks`` tasks learn online, each from its own rows, and their counts are added up.
 
-    The predictors count the bits of all words. The mixing weights, a
-    logistic classifier of the next bit, are fitted on about ``WEIGHT_WORDS``
-    of them, chosen by a hash, and averaged over the tasks. Slots are fixed
-    in number, so what the driver gets does not grow with the corpus.
+    A mixer has a fixed size, so what the tasks pass on and what the driver
+    gets do not grow with the rows.
     """
-    words = vocabulary.select("word")
-    shape = (len(CONTEXTS), 1 << SLOT_BITS, 2)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.float32)
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer.untrained(contexts, slot_bits)
         for batch in batches:
-            count_bits(batch.column("word").to_pylist(), counts)
-        flat = counts.reshape(-1, 2)
-        used = np.flatnonzero(flat.any(axis=1))
-        for part in np.array_split(used, max(1, len(used) // 100_000)):
-            yield pa.RecordBatch.from_pydict({"slot": part, "zeros": flat[part, 0], "ones": flat[part, 1]})
-
-    # Few tasks with many words each: a task adds up its words' bits before it passes them on.
-    dealt = words.coalesce(max(1, -(-n_words // TASK_WORDS)))
-    sums = dealt.mapInArrow(count, "slot long, zeros float, ones float").groupBy("slot").agg(
-        F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")
-    ).toArrow()
-    counts = np.zeros((shape[0] * shape[1], 2), np.float32)
-    counts[sums.column("slot").to_numpy()] = np.stack([sums.column(c).to_numpy() for c in ("zeros", "ones")], axis=1)
-    shared = vocabulary.sparkSession.sparkContext.broadcast(Mixer.untrained(counts.reshape(shape)))
-
-    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, seen, step = shared.value, 0, 0
-        mixer = Mixer(start.counts, start.weights.copy(), start.refined.copy())
+            for stream in streams(batch):
+                mixer.learn(stream, RATE)
+        for i, data in mixer.parts():
+            yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "data": [data]})
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for first in range(0, batch.num_rows, 5000):
-                if step == 3:
-                    mixer.refined[:] = 0  # the first predictions came from weights that hardly knew anything
-                part = batch.slice(first, 5000).column("word").to_pylist()
-                mixer.train(part, 0.02 / (1 + step / 50))
-                seen, step = seen + len(part), step + 1
-        if seen:
-            yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [mixer.weights.tobytes()], "refined": [mixer.refined.tobytes()]})
-
-    every = max(1, n_words // WEIGHT_WORDS)
-    chosen = words.where(F.pmod(F.xxhash64("word"), F.lit(every)) == 0).coalesce(4)
-    found = chosen.mapInArrow(train, "seen long, weights binary, refined binary").collect()
-    mixer = shared.value
-    if found:
-        total = sum(r["seen"] for r in found)
-        weights = sum(r["seen"] / total * np.frombuffer(r["weights"]) for r in found)
-        refined = sum(np.frombuffer(r["refined"]) for r in found)
-        mixer = Mixer(mixer.counts, weights.reshape(mixer.weights.shape), refined.reshape(mixer.refined.shape))
-    return mixer
+            for i, data in zip(batch.column("part").to_pylist(), batch.column("data"), strict=True):
+                numbers = np.frombuffer(data.as_buffer(), part_type(i))
+                sums[i] = sums[i] + numbers if i in sums else numbers.copy()
+        for i, numbers in sums.items():
+            yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "data": [numbers.tobytes()]})
+
+    fields = "part int, data binary"
+    parts = rows.coalesce(max(1, min(tasks, LEARNERS))).mapInArrow(learn, fields).repartition("part").mapInArrow(add, fields)
+    return Mixer.untrained(contexts, slot_bits).fill((r["part"], r["data"]) for r in parts.toLocalIterator()).predictor()
+
+
+@dataclass
+class Model:
+    codes: WordCodes
+    by_words: Predictor
+    by_letters: Predictor
+
+    def log_probability(self, words: list[bytes], ids: np.ndarray) -> np.ndarray:
+        """Of each word of whole texts, by the corpus alone."""
+        result = np.concatenate([self.by_words.log_probability(stream, n) for n, stream in self.codes.streams(ids)])
+        others = np.flatnonzero(ids == self.codes.other)
+        for start in range(0, len(others), 20_000):
+            part = others[start : start + 20_000]
+            result[part] += self.by_letters.log_probability(letter_bits([words[i] for i in part]), len(part))
+        return result
+
+
+def fit_model(training: DataFrame, vocabulary: DataFrame, total: int, text: str = "text") -> Model:
+    """Learn from all words of the training texts; ``vocabulary`` holds their counts, which add up to ``total``."""
+    spark = training.sparkSession
+    sizes = vocabulary.where(F.col("n") >= LEAST_COUNT).groupBy("n").count().orderBy(F.desc("n")).limit(CODED_WORDS).collect()
+    fits = int(np.searchsorted(np.cumsum([r["count"] for r in sizes]), CODED_WORDS, side="right"))
+    # The words of the highest counts, as many whole counts as fit; a text's end always has a code.
+    coded = (F.col("n") >= sizes[fits - 1]["n"] if fits else F.lit(False)) | (F.length("word") == 0)
+    held = vocabulary.where(coded).toArrow()
+    counts = held.column("n").to_pylist()
+    codes = WordCodes(held.column("word").to_pylist(), counts, total - sum(counts))
+    shared = spark.sparkContext.broadcast(codes)
+
+    def word_streams(batch: pa.RecordBatch) -> Iterator[Stream]:
+        for start in range(0, batch.num_rows, 500):
+            words = [w for data in texts_of(batch.slice(start, 500), "t") for w in (*data.lower().split(), b"")]
+            yield from (stream for _, stream in shared.value.streams(shared.value.of(words)))
+
+    def letter_streams(batch: pa.RecordBatch) -> Iterator[Stream]:
+        for start in range(0, batch.num_rows, 5000):
+            yield letter_bits(batch.column("word").slice(start, 5000).to_pylist())
+
+    spelled = vocabulary.where(~coded).select("word")
+    by_words = learn_apart(training.select(F.col(text).alias("t")), word_streams, WORD_CONTEXTS, WORD_SLOT_BITS, total // TASK_WORDS)
+    by_letters = learn_apart(spelled, letter_streams, len(LETTER_CONTEXTS), LETTER_SLOT_BITS, spelled.count() // TASK_SPELLED)
+    return Model(codes, by_words, by_letters)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, keep: list[Column], text: str = "text") -> DataFrame:
@@ -231,9 +150,8 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[Column], text:
     Adds ``n_tokens`` (words and one end), ``n_known`` of them that training
     texts hold, ``train_tokens``, ``base_score`` (word frequencies with one
     added to each count), ``score`` (the model's) and its ``bits_per_byte``.
-    The model keeps the share of words that occur once for new words, which
-    it spells, and mixes in the text's own earlier words. A null or empty text is an end alone. Frequent words are
-    looked up in the tasks, all others in a join with the vocabulary.
+    A null or empty text is an end alone. The counts of words without a code
+    of their own, which ``n_known`` and ``base_score`` need, come from a join.
     """
     spark = docs.sparkSession
 
@@ -243,74 +161,46 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[Column], text:
         return spark.read.parquet(path)
 
     vocabulary = stored(count_words(training, text), "word_counts")
-    distinct, total, once = vocabulary.agg(
-        F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") == 1).cast("long")), F.lit(0))
-    ).first()
-    mixer = spark.sparkContext.broadcast(fit_mixer(vocabulary, distinct))
-    new = (once + 1) / (total + 2)
-    sizes = vocabulary.groupBy("n").count().orderBy(F.desc("n")).limit(HELD_WORDS).collect()
-    fits = int(np.searchsorted(np.cumsum([r["count"] for r in sizes]), HELD_WORDS, side="right"))
-    # The words of the highest counts, as many whole counts as fit.
-    held = (vocabulary.where(F.col("n") >= sizes[fits - 1]["n"]) if fits else vocabulary.limit(0)).toArrow()
-    frequent = spark.sparkContext.broadcast((held.column("word").to_pylist(), held.column("n").to_numpy()))
-
-    class LookUp:
-        def __init__(self):
-            words, n = frequent.value
-            self.row = {w: i for i, w in enumerate(words)}
-            values = [np.log10((n + 1) / (total + distinct + 1)), (1 - new) * n / max(1, total), np.ones(len(n))]
-            self.values = np.append(np.stack(values, axis=1), [[0.0, 0.0, 0.0]], axis=0)
-
-        def __call__(self, batch: pa.RecordBatch) -> dict:
-            ids = batch.column("id").to_pylist()
-            sums, sizes, rest = [], [], []
-            for i, data in zip(ids, texts_of(batch, "t"), strict=True):
-                words = [*data.lower().split(), b""]
-                rows = np.array([self.row.get(w, -1) for w in words])
-                base, p, known = self.values[rows].T
-                left, own = own_words(words, p)
-                sums.append((base.sum(), np.log10(left).sum() + np.log10((p + own)[rows >= 0]).sum(), known.sum()))
-                sizes.append((len(words), len(data)))
-                others: dict[bytes, list[float]] = defaultdict(list)
-                for at in np.flatnonzero(rows < 0).tolist():
-                    others[words[at]].append(float(own[at]))
-                rest.extend((i, w, again) for w, (_, *again) in others.items())
-            none = [None] * len(rest)
-            table = np.array(sums).reshape(-1, 3)
-            return {
-                "id": ids + [r[0] for r in rest], "word": [None] * len(ids) + [r[1] for r in rest], "n_tokens": [s[0] for s in sizes] + [1 + len(r[2]) for r in rest],
-                "again": pa.array([None] * len(ids) + [r[2] for r in rest], pa.list_(pa.float64())),
-                "n_bytes": [s[1] for s in sizes] + none, "base": table[:, 0].tolist() + none, "p": table[:, 1].tolist() + none,
-                "known": table[:, 2].tolist() + none,
-            }
+    distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    model = spark.sparkContext.broadcast(fit_model(training, vocabulary, total, text))
+    everything = float(total + distinct + 1)
+
+    def score(batch: pa.RecordBatch) -> dict:
+        codes, ids = model.value.codes, batch.column("id").to_pylist()
+        texts = texts_of(batch, "t")
+        words = [[*data.lower().split(), b""] for data in texts]
+        flat = [w for text_words in words for w in text_words]
+        coded = codes.of(flat)
+        log_p = model.value.log_probability(flat, coded)
+        counts, other = codes.counts[coded], coded == codes.other
+        base = np.where(other, 0.0, np.log10((counts + 1) / everything))
+        sums, rest, start = [], [], 0
+        for i, text_words in zip(ids, words, strict=True):
+            part = slice(start, start + len(text_words))
+            start = part.stop
+            left, own = own_words(text_words, np.exp(log_p[part]))
+            with np.errstate(divide="ignore"):
+                own_log = np.log(own)
+            sums.append((base[part].sum(), (np.log(left) + np.logaddexp(log_p[part], own_log)).sum() / np.log(10), int((counts[part] > 0).sum())))
+            rest.extend((i, w, n) for w, n in Counter(text_words[at] for at in np.flatnonzero(other[part]).tolist()).items())
+        none = [None] * len(rest)
+        return {
+            "id": ids + [r[0] for r in rest], "word": [None] * len(ids) + [r[1] for r in rest], "times": [None] * len(ids) + [r[2] for r in rest],
+            "n_tokens": list(map(len, words)) + none, "n_bytes": list(map(len, texts)) + none,
+            **{name: [s[k] for s in sums] + none for k, name in enumerate(("base", "p", "known"))},
+        }
 
     rows = docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*keep).alias("keep"), F.col(text).alias("t"))
-    looked_up = stored(
-        map_batches(rows, LookUp, "id long, word binary, n_tokens long, again array<double>, n_bytes long, base double, p double, known double"), "word_sums"
+    fields = "id long, word binary, times long, n_tokens long, n_bytes long, base double, p double, known long"
+    scored = stored(map_batches(rows, score, fields, 500), "word_sums")
+    counts = scored.where("word is not null").select("id", "word", "times").join(vocabulary, "word", "left")
+    found = counts.groupBy("id").agg(
+        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(everything))).alias("rest_base"),
+        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rest_known"),
     )
-    rare = stored(
-        looked_up.where("word is not null").select("id", "word", "again").join(vocabulary, "word", "left"), "rare_words"
-    )
-
-    def spell(batch: pa.RecordBatch) -> dict:
-        words = batch.column("word").to_pylist()
-        distinct_words = list(set(words))
-        p = dict(zip(distinct_words, (mixer.value.log10_probability(distinct_words) + np.log10(new)).tolist(), strict=True))
-        return {"id": batch.column("id"), "again": batch.column("again"), "n": [0] * len(words), "p": [p[w] for w in words]}
-
-    fields = "id long, again array<double>, n long, p double"
-    spelled = map_batches(rare.where("n is null").select("id", "word", "again"), spell, fields, 50_000)
-    known = rare.where("n is not null").select("id", "again", "n", F.log10((1 - new) * F.col("n") / max(1, total)).alias("p"))
-    times = F.size("again") + 1
-    repeats = F.aggregate("again", F.lit(0.0), lambda sum_, own: sum_ + F.log10(F.pow(F.lit(10.0), F.col("p")) + own))
-    parts = known.unionByName(spelled).select(
-        "id", F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_bytes"),
-        (times * F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))).alias("base"), (F.col("p") + repeats).alias("p"),
-        F.when(F.col("n") > 0, times).otherwise(0).cast("double").alias("known"),
-    ).unionByName(looked_up.where("word is null").drop("word", "again"))
-    sums = parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_bytes", "base", "p", "known")])
-    return rows.select("id", "keep.*").join(sums, "id").select(
-        *[f"`{c}`" for c in rows.select("keep.*").columns], "n_tokens", F.col("known").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), F.col("p").alias("score"),
+    sums = scored.where("word is null").drop("word", "times").join(found, "id", "left").fillna(0, ["rest_base", "rest_known"])
+    return rows.select("id", "keep").join(sums, "id").select(
+        "keep.*", "n_tokens", (F.col("known") + F.col("rest_known")).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.col("rest_base")).alias("base_score"), F.col("p").alias("score"),
         (-F.col("p") * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
     )
