@@ -26,7 +26,7 @@ from orderlens.llm.word_codes import LETTER_CONTEXTS, LETTER_SLOT_BITS, WORD_CON
 # Words with a code of their own: the most frequent ones, of those that occur so often at least.
 CODED_WORDS, LEAST_COUNT = 1 << 18, 3
 # Words from which a task learns at least, and the most tasks that learn apart; a larger corpus gives each of them more.
-TASK_WORDS, LEARNERS = 8_000_000, 2000
+TASK_WORDS, LEARNERS = 3_000_000, 2000
 TASK_SPELLED = 300_000
 RATE = 0.1  # of the correction of the mixing weights
 # Shares of the prediction that a long text's own earlier words may get, and after how many words they get half of it.
