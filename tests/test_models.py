@@ -1,8 +1,10 @@
 """Models and their building blocks against independent NumPy computations on small data."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from orderlens.operators.fact import order_fact_from_tables
 from orderlens.operators.features import Z_FEATURES, assign_folds, random_split, stratified_split, stratum_quotas
 from orderlens.operators import segments
 from orderlens.operators.evaluation import roc_auc
-from orderlens.operators.knn import Cells, approx_knn_vote, knn_vote, squared_distances
+from orderlens.operators.knn import Cells, _neighbours, approx_knn_vote, knn_vote, squared_distances
 from orderlens.operators.regression import fit_score_regression
 from orderlens.operators.segments import kmeans_segments, sampled_silhouette, silhouette
 from orderlens.plans import modeling
@@ -295,3 +297,19 @@ def test_risk_of_unreviewed_orders(spark, sf_medium):
         beta = beta - step
     exp = 1 / (1 + np.exp(z[1] @ beta[:6] + beta[6]))
     assert np.allclose([risk[i] for i in expected.order_id], exp, atol=1e-8)
+
+
+def test_knn_compares_only_rows_nearby():
+    """The working memory of a block shows how many pairs were compared: all of them would take 320 MB."""
+    x = np.random.default_rng(5).normal(size=(20_000, 2))
+    rows = pa.table({
+        "id": [f"{i:05d}" for i in range(len(x))], "x": pa.array(list(x)), "fold": np.full(len(x), -1, np.int32),
+        "label": np.zeros(len(x), np.int32), "within": np.full(len(x), np.inf),
+    })
+    tracemalloc.start()
+    found = _neighbours(15, 2)(rows.slice(0, 2000), rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    nearest = squared_distances(x[:50], x).argsort(axis=1, kind="stable")[:, :15]
+    assert found["t_id"].to_pylist()[:750] == [f"{i:05d}" for i in nearest.ravel()]
