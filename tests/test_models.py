@@ -313,3 +313,13 @@ def test_knn_compares_only_rows_nearby():
     assert peak < 100e6
     nearest = squared_distances(x[:50], x).argsort(axis=1, kind="stable")[:, :15]
     assert found["t_id"].to_pylist()[:750] == [f"{i:05d}" for i in nearest.ravel()]
+
+
+def test_silhouette_sends_a_point_to_few_blocks():
+    assert segments.block_count(1000) == 1 and segments.block_count(100_000) == 16
+    assert segments.block_count(4_000_000) <= 32
+
+
+def test_silhouette_in_several_tiles_and_blocks(spark):
+    df, x, seg = _rfm_points(spark, n=1500)
+    assert math.isclose(silhouette(df, "segment", block_rows=600).first().silhouette, _brute_silhouette(x, seg), abs_tol=1e-9)
