@@ -323,3 +323,9 @@ def test_silhouette_sends_a_point_to_few_blocks():
 def test_silhouette_in_several_tiles_and_blocks(spark):
     df, x, seg = _rfm_points(spark, n=1500)
     assert math.isclose(silhouette(df, "segment", block_rows=600).first().silhouette, _brute_silhouette(x, seg), abs_tol=1e-9)
+
+
+def test_splits_and_folds_shuffle_no_rows(spark):
+    df, _, _ = _points(spark, n=60)
+    for out in (stratified_split(df), random_split(df), assign_folds(df)):
+        assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
