@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from orderlens.plans import analysis
 from orderlens.sources.raw import SCHEMAS
 from orderlens.streaming import jobs
 
@@ -26,3 +27,12 @@ def test_days_of_a_batch_are_summed_in_several_tasks(spark, tmp_path, monkeypatc
     rows = jobs.daily_review_scores(spark, f"{tmp_path}/landing", f"{tmp_path}/state", None).collect()
     assert [tuple(r) for r in rows] == [(day, 40, 4.0, 0.0)]
     assert plans and not any("Coalesce 1" in plan for plan in plans)
+
+
+def test_reports_are_computed_in_several_tasks(spark, monkeypatch):
+    def places(spark, _):
+        return spark.range(0, 80, 1, 4).select(F.spark_partition_id().alias("task"))
+
+    monkeypatch.setattr(analysis, "REPORTS", (("places", places),))
+    index = analysis.satisfaction_analysis(spark, "").first()
+    assert index["n_rows"] == 80 and spark.read.parquet(index["location"]).distinct().count() == 4
