@@ -14,7 +14,7 @@ from orderlens.operators.fact import order_fact_from_tables
 from orderlens.operators.features import Z_FEATURES, assign_folds, random_split, stratified_split, stratum_quotas
 from orderlens.operators import segments
 from orderlens.operators.evaluation import roc_auc
-from orderlens.operators.knn import Cells, _neighbours, approx_knn_vote, knn_vote, squared_distances
+from orderlens.operators.knn import Cells, _neighbours, _within, approx_knn_vote, knn_vote, squared_distances
 from orderlens.operators.regression import fit_score_regression
 from orderlens.operators.segments import kmeans_segments, sampled_silhouette, silhouette
 from orderlens.plans import modeling
@@ -329,3 +329,18 @@ def test_splits_and_folds_shuffle_no_rows(spark):
     df, _, _ = _points(spark, n=60)
     for out in (stratified_split(df), random_split(df), assign_folds(df)):
         assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("scale", [1e-6, 1.0, 1e6])
+def test_pairs_within_a_bound_are_all_found_and_few_others(scale):
+    rng = np.random.default_rng(5)
+    a, b = rng.normal(size=(100, 6)) * scale, rng.normal(size=(5000, 6)) * scale
+    b[:100] = a  # equal points, and some a hair's breadth away
+    b[100:200] = a * (1 + 1e-7)
+    d2 = squared_distances(a, b)
+    bound = np.sort(d2, axis=1)[:, 15]
+    bound[:3] = 0, np.inf, d2[2].max()
+    found = np.zeros(d2.shape, bool)
+    found[_within(a, b, bound)] = True
+    assert found[d2 <= bound[:, None]].all()
+    assert (found & (d2 > bound[:, None] * 1.001)).sum() <= 100
